@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import sales
+from tillroll.operators import customers, inventory, sales, stores
+from tillroll.operators import items as item_reports
 from tillroll.sources.feeds import read_feed
 
 
@@ -80,3 +81,109 @@ def store_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side-by-side store figures with share and rank."""
     h, i, s = _feeds(spark, data_dir, "order_headers", "order_items", "stores")
     return sales.store_comparison(h, i, s)
+
+
+# ---- customer, store, item and inventory reports -----------------------------------
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registered customer: orders, spend, mean order value, first and last order."""
+    h, i, c = _feeds(spark, data_dir, "order_headers", "order_items", "customers")
+    return customers.customer_lifetime_value(h, i, c)
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and spend scores 1-5 per ordering customer."""
+    h, i, c = _feeds(spark, data_dir, "order_headers", "order_items", "customers")
+    return customers.rfm_scores(h, i, c)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention per first-order-month cohort."""
+    h, c = _feeds(spark, data_dir, "order_headers", "customers")
+    return customers.cohort_retention(h, c)
+
+
+def repeat_customer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each store's registered customers who ordered there more than once."""
+    h, c, s = _feeds(spark, data_dir, "order_headers", "customers", "stores")
+    return customers.repeat_customer_rate(h, c, s)
+
+
+def customer_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered customers' orders grouped into visits (30-minute gaps)."""
+    h, c = _feeds(spark, data_dir, "order_headers", "customers")
+    return customers.customer_order_sessions(h, c)
+
+
+def top_customers_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three best registered customers of each store."""
+    h, i, c, s = _feeds(spark, data_dir, "order_headers", "order_items", "customers", "stores")
+    return customers.top_customers_per_store(h, i, c, s)
+
+
+def store_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and month: orders, revenue, guest and cancellation figures."""
+    h, i, s = _feeds(spark, data_dir, "order_headers", "order_items", "stores")
+    return stores.store_monthly_kpis(h, i, s)
+
+
+def hour_weekday_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per store by weekday and hour."""
+    (h,) = _feeds(spark, data_dir, "order_headers")
+    return stores.hour_weekday_heatmap(h)
+
+
+def peak_hour_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's busiest hour and its share of the store's orders."""
+    (h,) = _feeds(spark, data_dir, "order_headers")
+    return stores.peak_hour_per_store(h)
+
+
+def store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue per store with trailing 7-day average and running total."""
+    h, i, s = _feeds(spark, data_dir, "order_headers", "order_items", "stores")
+    return stores.store_daily_revenue(h, i, s)
+
+
+def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue rolled up from store-month to city and grand total."""
+    h, i, s = _feeds(spark, data_dir, "order_headers", "order_items", "stores")
+    return stores.revenue_rollup(h, i, s)
+
+
+def category_mix_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per store and category with the category's share."""
+    h, i, m, s = _feeds(spark, data_dir, "order_headers", "order_items", "menu_items", "stores")
+    return stores.category_mix_per_store(h, i, m, s)
+
+
+def basket_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per number of lines with mean units."""
+    h, i = _feeds(spark, data_dir, "order_headers", "order_items")
+    return item_reports.basket_size_histogram(h, i)
+
+
+def price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item, how prices paid stray from the list price."""
+    i, m = _feeds(spark, data_dir, "order_items", "menu_items")
+    return item_reports.price_drift(i, m)
+
+
+def price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line with its list price and amounts at paid and list price."""
+    i, m = _feeds(spark, data_dir, "order_items", "menu_items")
+    return item_reports.price_lookup(i, m)
+
+
+def ingredient_demand_per_store_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingredient amounts consumed per store and day."""
+    h, i, r, g = _feeds(spark, data_dir, "order_headers", "order_items", "item_ingredients",
+                        "ingredients")
+    return inventory.ingredient_demand_per_store_day(h, i, r, g)
+
+
+def stock_cover_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of stock cover per ingredient and a reorder flag."""
+    h, i, r, g = _feeds(spark, data_dir, "order_headers", "order_items", "item_ingredients",
+                        "ingredients")
+    return inventory.stock_cover_days(h, i, r, g)

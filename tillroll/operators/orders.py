@@ -17,7 +17,7 @@ each map task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 VALUE = "decimal(38,2)"
@@ -43,22 +43,26 @@ def paid_amount() -> Column:
     return F.col("quantity") * F.col("price_at_time_of_order")
 
 
+def _latest_row(headers: DataFrame, ascending: bool) -> DataFrame:
+    order = F.col("ingested_at").asc() if ascending else F.col("ingested_at").desc()
+    w = Window.partitionBy("order_id").orderBy(order)
+    return headers.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+
+
 def current_orders(headers: DataFrame) -> DataFrame:
     """One row per order_id: its row with the greatest ``ingested_at``.
 
     Rows equal in (order_id, ingested_at) are copies, so the choice is unique and
-    does not depend on row order. ``max_by`` aggregates partially on the map side.
+    does not depend on row order. The top-1 filter is planned with a partial
+    group limit before the shuffle, so versions and copies of an order collapse
+    on the map side, and columns no caller uses are pruned from the scan.
     """
-    others = [c for c in headers.columns if c != "order_id"]
-    latest = F.max_by(F.struct(*others), F.col("ingested_at")).alias("_latest")
-    return headers.groupBy("order_id").agg(latest).select("order_id", "_latest.*")
+    return _latest_row(headers, ascending=False)
 
 
 def first_arrivals(headers: DataFrame) -> DataFrame:
     """One row per order_id: its row with the smallest ``ingested_at``."""
-    others = [c for c in headers.columns if c != "order_id"]
-    earliest = F.min_by(F.struct(*others), F.col("ingested_at")).alias("_first")
-    return headers.groupBy("order_id").agg(earliest).select("order_id", "_first.*")
+    return _latest_row(headers, ascending=True)
 
 
 def distinct_lines(items: DataFrame) -> DataFrame:
