@@ -10,10 +10,15 @@ they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import customers, inventory, sales, stores
+from tillroll.model import ORDER_HEADERS
+from tillroll.operators import (customers, feed_quality, identity, integrity, inventory, masking,
+                                sales, stores)
 from tillroll.operators import items as item_reports
-from tillroll.sources.feeds import read_feed
+from tillroll.operators.orders import current_orders
+from tillroll.session import fresh_dir
+from tillroll.sources.feeds import read_all_feeds, read_feed, read_feeds_report
 
 
 def _feeds(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -187,3 +192,114 @@ def stock_cover_days(spark: SparkSession, data_dir: str) -> DataFrame:
     h, i, r, g = _feeds(spark, data_dir, "order_headers", "order_items", "item_ingredients",
                         "ingredients")
     return inventory.stock_cover_days(h, i, r, g)
+
+
+# ---- contact masking and customer identity -----------------------------------------
+
+def mask_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Masked email per customer."""
+    (c,) = _feeds(spark, data_dir, "customers")
+    return masking.masked_emails(c)
+
+
+def mask_phone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Masked phone per customer."""
+    (c,) = _feeds(spark, data_dir, "customers")
+    return masking.masked_phones(c)
+
+
+def dedupe_masked_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Masked emails made unique with numbered suffixes."""
+    (c,) = _feeds(spark, data_dir, "customers")
+    return masking.dedupe_masked_email(c)
+
+
+def dedupe_masked_phone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Masked phones made unique with numbered suffixes."""
+    (c,) = _feeds(spark, data_dir, "customers")
+    return masking.dedupe_masked_phone(c)
+
+
+def mask_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The storable customer table, written to a fresh folder and read back."""
+    (c,) = _feeds(spark, data_dir, "customers")
+    out = fresh_dir(spark, "customers-masked")
+    masking.mask_customers(c).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def masking_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Masked, missing and invalid contact counts per column."""
+    (c,) = _feeds(spark, data_dir, "customers")
+    return masking.masking_audit(c)
+
+
+def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of customer records sharing a normalised email or phone."""
+    (c,) = _feeds(spark, data_dir, "customers")
+    return identity.duplicate_customers(c)
+
+
+def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer records grouped into identities through chains of shared contacts."""
+    (c,) = _feeds(spark, data_dir, "customers")
+    return identity.customer_identity_groups(c)
+
+
+# ---- declared rules and feed quality -----------------------------------------------
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts in the 30 required columns."""
+    return integrity.check_not_null(read_all_feeds(spark, data_dir))
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated key and unique-column values."""
+    return integrity.check_unique(read_all_feeds(spark, data_dir))
+
+
+def check_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines with a non-positive quantity."""
+    (i,) = _feeds(spark, data_dir, "order_items")
+    return integrity.check_predicate(i)
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child rows pointing to no parent row."""
+    return integrity.check_foreign_keys(read_all_feeds(spark, data_dir))
+
+
+def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text values longer than their declared length."""
+    return integrity.conform_types(read_all_feeds(spark, data_dir))
+
+
+def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order statuses after defaults, with the status column omitted (A) and present (B)."""
+    (h,) = _feeds(spark, data_dir, "order_headers")
+    complete = integrity.apply_defaults(h.dropDuplicates(), ORDER_HEADERS)
+    without_status = complete.withColumnRenamed("status", "status_b")
+    filled = integrity.apply_defaults(without_status, ORDER_HEADERS)
+    return filled.select("order_id", "ingested_at", F.col("status").alias("status_a"), "status_b")
+
+
+def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense new order keys in order of placement."""
+    (h,) = _feeds(spark, data_dir, "order_headers")
+    return integrity.assign_keys(current_orders(h), current_max=0)
+
+
+def repeated_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-sent and versioned rows per feed."""
+    return feed_quality.repeated_rows_report(read_all_feeds(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late first arrivals per order date."""
+    (h,) = _feeds(spark, data_dir, "order_headers")
+    return feed_quality.late_arrival_report(h)
+
+
+def read_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed checked against its declared schema, with its row count when accepted."""
+    return read_feeds_report(spark, data_dir)

@@ -69,18 +69,26 @@ def positions(df: DataFrame, order_cols: list[str], out_col: str = "position") -
             .select(*order_cols, (F.col("_before") + 1).alias(out_col)))
 
 
-def count_smaller(df: DataFrame, value_col: str, out_col: str,
-                  descending: bool = False) -> DataFrame:
-    """Add ``out_col`` = number of rows with a strictly smaller value of ``value_col``.
+def rows_before_value(df: DataFrame, value_col: str, out_col: str,
+                      descending: bool = False) -> DataFrame:
+    """One row per distinct non-null value: the number of rows with a smaller value.
 
-    With ``descending`` it counts strictly larger values. Equal values get equal
-    counts. Values are first reduced to a histogram, so only one row per distinct
-    value is ranged and summed; the counts are joined back on the value.
+    With ``descending`` it counts rows with a larger value. Values are reduced to
+    a histogram first, so only one row per distinct value is ranged and summed.
     """
     key = "_key"
-    hist = (df.groupBy(F.col(value_col).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    hist = (df.filter(F.col(value_col).isNotNull())
+            .groupBy(F.col(value_col).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
             .withColumn(key, -F.col("_value") if descending else F.col("_value")))
     summed = prefix_sums(hist.select(key, "_n"), [key], "_n", out_col)
-    counts = summed.select(
-        (-F.col(key) if descending else F.col(key)).alias(value_col), out_col)
-    return df.join(counts, value_col)
+    return summed.select((-F.col(key) if descending else F.col(key)).alias(value_col), out_col)
+
+
+def count_smaller(df: DataFrame, value_col: str, out_col: str,
+                  descending: bool = False) -> DataFrame:
+    """Add ``out_col`` = number of rows with a strictly smaller value of ``value_col``.
+
+    With ``descending`` it counts strictly larger values; equal values get equal
+    counts. Rows with a null value drop out.
+    """
+    return df.join(rows_before_value(df, value_col, out_col, descending), value_col)
