@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.model import ORDER_HEADERS
-from tillroll.operators import (customers, feed_quality, identity, integrity, inventory, masking,
-                                sales, stores)
+from tillroll.operators import (customers, deletes, feed_quality, identity, integrity, inventory,
+                                maintenance, masking, sales, stores)
 from tillroll.operators import items as item_reports
-from tillroll.operators.orders import current_orders
+from tillroll.operators.orders import current_orders, distinct_lines
 from tillroll.session import fresh_dir
+from tillroll.sources import store, writers
 from tillroll.sources.feeds import read_all_feeds, read_feed, read_feeds_report
 
 
@@ -303,3 +304,108 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed checked against its declared schema, with its row count when accepted."""
     return read_feeds_report(spark, data_dir)
+
+
+# ---- maintenance, deletes and layouts (each writes a fresh store) ------------------
+
+def backfill_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain stored order totals; publishes the orders table and returns old and new totals."""
+    h, i = _feeds(spark, data_dir, "order_headers", "order_items")
+    result = maintenance.backfill_order_totals(h, i)
+    root = fresh_dir(spark, "backfill")
+    store.publish(spark, root, {"orders": result.drop("old_total", "ingested_at")})
+    return result.select("order_id", "old_total", "total_amount")
+
+
+def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, lines and revenue held by the feeds."""
+    h, i = _feeds(spark, data_dir, "order_headers", "order_items")
+    return maintenance.load_summary(h, i)
+
+
+def ingest_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the header feed into an orders table and return the table."""
+    (h,) = _feeds(spark, data_dir, "order_headers")
+    root = fresh_dir(spark, "orders-store")
+    existing = store.read_table(spark, root, "orders")
+    store.publish(spark, root, {"orders": maintenance.upsert_latest(existing, h)})
+    return store.read_table(spark, root, "orders")
+
+
+def ingest_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen the line feed: good lines to order_items, others to a quarantine with a reason."""
+    i, h, m = _feeds(spark, data_dir, "order_items", "order_headers", "menu_items")
+    root = fresh_dir(spark, "lines-store")
+    screened = maintenance.screen_lines(i, h, m).checkpoint(eager=True)
+    store.publish(spark, root, {
+        "order_items": screened.filter(F.col("reason").isNull()).drop("reason"),
+        "order_items_quarantine": screened.filter(F.col("reason").isNotNull())})
+    good = store.read_table(spark, root, "order_items").withColumn(
+        "reason", F.lit(None).cast("string"))
+    return good.unionByName(store.read_table(spark, root, "order_items_quarantine"))
+
+
+def merge_order_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge headers ingested from 2025-07-01 into the orders loaded before; counts."""
+    (h,) = _feeds(spark, data_dir, "order_headers")
+    merged, counts = maintenance.merge_order_batch(h, "2025-07-01 00:00:00")
+    root = fresh_dir(spark, "merge")
+    store.publish(spark, root, {"orders": merged})
+    return counts
+
+
+def delete_orders_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge cancelled orders with their lines in one committed change; remaining lines."""
+    h, i = _feeds(spark, data_dir, "order_headers", "order_items")
+    gone = deletes.cancelled_order_ids(h)
+    orders, lines = deletes.delete_orders_cascade(h, i, gone)
+    root = fresh_dir(spark, "purge")
+    store.publish(spark, root, {"orders": orders, "order_items": lines})
+    return store.read_table(spark, root, "order_items")
+
+
+def delete_customers_set_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase customers created before 2023-07-01; their orders become guest orders."""
+    c, h = _feeds(spark, data_dir, "customers", "order_headers")
+    erased = deletes.customers_created_before(c, "2023-07-01 00:00:00")
+    kept, orders = deletes.delete_customers_set_null(c, h, erased)
+    root = fresh_dir(spark, "erase")
+    store.publish(spark, root, {"customers": masking.mask_customers(kept), "orders": orders})
+    return store.read_table(spark, root, "orders").select("order_id", "customer_id")
+
+
+def deletion_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether deleting each store, ingredient and menu item would be refused."""
+    s, g, m, r, h, i = _feeds(spark, data_dir, "stores", "ingredients", "menu_items",
+                              "item_ingredients", "order_headers", "order_items")
+    return deletes.deletion_guard(s, g, m, r, h, i)
+
+
+def delete_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retire items unsold since 2025-07-01 unless still referenced; outcome per item."""
+    m, r, i = _feeds(spark, data_dir, "menu_items", "item_ingredients", "order_items")
+    outcomes, menu_after, recipes_after = deletes.retire_menu_items(m, r, i, "2025-07-01 00:00:00")
+    root = fresh_dir(spark, "retire")
+    store.publish(spark, root, {"menu_items": menu_after, "item_ingredients": recipes_after})
+    return outcomes
+
+
+def clustered_write(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+    """Orders and lines bucketed and sorted by order_id; the lines table read back."""
+    h, i = _feeds(spark, data_dir, "order_headers", "order_items")
+    root = fresh_dir(spark, "clustered")
+    suffix = root.rsplit("-", 1)[-1]
+    writers.write_bucketed(current_orders(h), f"orders_by_order_{suffix}", f"{root}/orders",
+                           "order_id", buckets)
+    writers.write_bucketed(distinct_lines(i), f"order_items_by_order_{suffix}",
+                           f"{root}/order_items", "order_id", buckets)
+    return spark.table(f"order_items_by_order_{suffix}")
+
+
+def write_orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current orders written one folder per order date; order count per folder read back."""
+    (h,) = _feeds(spark, data_dir, "order_headers")
+    root = fresh_dir(spark, "by-day")
+    writers.write_by_day(current_orders(h), f"{root}/orders", "order_timestamp")
+    return (spark.read.parquet(f"{root}/orders").groupBy("order_date")
+            .agg(F.count(F.lit(1)).alias("orders")))

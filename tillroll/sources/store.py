@@ -1,0 +1,82 @@
+"""A versioned table store on plain Parquet folders, with all-or-nothing publishing.
+
+Layout under a root folder::
+
+    <root>/data/<version>/<table>/part-*.parquet
+    <root>/commits/<version>/part-*.json     one row per table: version, table, location
+
+A change writes every changed table into a new version folder first and its
+commit record last, through Spark's output committer. The record lists every
+table of the version, pointing unchanged tables at the folder of the version
+that wrote them, so nothing is copied. Readers only see versions that have a
+commit record, so the tables of one change become visible together or not at
+all; a crash before the commit leaves an unreferenced folder no reader looks at.
+Folders are never overwritten, so a job never writes a path it is reading.
+"""
+
+from __future__ import annotations
+
+import time
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType([T.StructField("version", T.StringType()),
+                              T.StructField("table", T.StringType()),
+                              T.StructField("location", T.StringType())])
+
+
+def _new_version() -> str:
+    return f"{time.time_ns():020d}"
+
+
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        commits = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/commits/*")
+        commits.limit(1).collect()
+        return commits
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc).lower():
+            return None
+        raise
+
+
+def table_locations(spark: SparkSession, root: str) -> dict[str, str]:
+    """Table name to folder for the latest committed version (empty for a new store)."""
+    commits = _commits(spark, root)
+    if commits is None:
+        return {}
+    latest = commits.agg(F.max("version")).first()[0]
+    if latest is None:
+        return {}
+    rows = commits.filter(F.col("version") == latest).select("table", "location").collect()
+    return {r["table"]: r["location"] for r in rows}
+
+
+def read_table(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """A table of the latest committed version, or None when the store lacks it."""
+    location = table_locations(spark, root).get(table)
+    return spark.read.parquet(location) if location else None
+
+
+def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
+            writers: dict[str, callable] | None = None) -> str:
+    """Write ``tables`` as a new version and commit it; returns the version.
+
+    ``writers`` may give a table its own write function ``(df, path) -> None``
+    (for example a partitioned layout); the default writes plain Parquet.
+    """
+    version = _new_version()
+    locations = table_locations(spark, root)
+    for name, df in tables.items():
+        path = f"{root}/data/{version}/{name}"
+        if writers and name in writers:
+            writers[name](df, path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
+        locations[name] = path
+    record = spark.createDataFrame(
+        [(version, name, path) for name, path in sorted(locations.items())], COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("errorifexists").json(f"{root}/commits/{version}")
+    return version
