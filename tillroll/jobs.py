@@ -17,6 +17,7 @@ from tillroll.operators import (customers, deletes, feed_quality, identity, inte
                                 maintenance, masking, sales, stores)
 from tillroll.operators import items as item_reports
 from tillroll.operators.orders import current_orders, distinct_lines
+from tillroll.plans import load
 from tillroll.session import fresh_dir
 from tillroll.sources import store, writers
 from tillroll.sources.feeds import read_all_feeds, read_feed, read_feeds_report
@@ -409,3 +410,20 @@ def write_orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     writers.write_by_day(current_orders(h), f"{root}/orders", "order_timestamp")
     return (spark.read.parquet(f"{root}/orders").groupBy("order_date")
             .agg(F.count(F.lit(1)).alias("orders")))
+
+
+# ---- loads -------------------------------------------------------------------------
+
+def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violating prepared rows per target table and rule."""
+    return load.validate_dataset(read_all_feeds(spark, data_dir))
+
+
+def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-or-nothing load of the seven feeds into a fresh store."""
+    return load.load_dataset(spark, data_dir, fresh_dir(spark, "order-store"))
+
+
+def load_dataset_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load passing rows into a fresh store and return the quarantine of failing ones."""
+    return load.load_dataset_quarantine(spark, data_dir, fresh_dir(spark, "order-store"))

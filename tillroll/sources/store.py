@@ -60,15 +60,15 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     return spark.read.parquet(location) if location else None
 
 
-def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-            writers: dict[str, callable] | None = None) -> str:
-    """Write ``tables`` as a new version and commit it; returns the version.
+def stage(spark: SparkSession, root: str, tables: dict[str, DataFrame],
+          writers: dict[str, callable] | None = None) -> tuple[str, dict[str, str]]:
+    """Write ``tables`` into a new, not yet visible version; returns (version, locations).
 
-    ``writers`` may give a table its own write function ``(df, path) -> None``
-    (for example a partitioned layout); the default writes plain Parquet.
+    ``writers`` may give a table its own write function ``(df, path) -> None``;
+    the default writes plain Parquet.
     """
     version = _new_version()
-    locations = table_locations(spark, root)
+    locations = {}
     for name, df in tables.items():
         path = f"{root}/data/{version}/{name}"
         if writers and name in writers:
@@ -76,7 +76,20 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
         else:
             df.write.mode("errorifexists").parquet(path)
         locations[name] = path
+    return version, locations
+
+
+def commit(spark: SparkSession, root: str, version: str, locations: dict[str, str]) -> None:
+    """Make a staged version visible, keeping the previous version's other tables."""
+    merged = {**table_locations(spark, root), **locations}
     record = spark.createDataFrame(
-        [(version, name, path) for name, path in sorted(locations.items())], COMMIT_SCHEMA)
+        [(version, name, path) for name, path in sorted(merged.items())], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(f"{root}/commits/{version}")
+
+
+def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
+            writers: dict[str, callable] | None = None) -> str:
+    """Stage ``tables`` and commit them as one new version; returns the version."""
+    version, locations = stage(spark, root, tables, writers)
+    commit(spark, root, version, locations)
     return version
