@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.model import ORDER_HEADERS
 from tillroll.operators import (customers, deletes, feed_quality, identity, integrity, inventory,
-                                maintenance, masking, sales, stores)
+                                maintenance, masking, sales, sketches, stores)
 from tillroll.operators import items as item_reports
 from tillroll.operators.orders import current_orders, distinct_lines
 from tillroll.plans import load
@@ -427,3 +427,29 @@ def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_dataset_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load passing rows into a fresh store and return the quarantine of failing ones."""
     return load.load_dataset_quarantine(spark, data_dir, fresh_dir(spark, "order-store"))
+
+
+# ---- sketches and anomalies --------------------------------------------------------
+
+def approx_distinct_customers_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per store."""
+    (h,) = _feeds(spark, data_dir, "order_headers")
+    return sketches.approx_distinct_customers_per_store(h)
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, p90 and p99 order value per store."""
+    h, i, s = _feeds(spark, data_dir, "order_headers", "order_items", "stores")
+    return sketches.approx_order_value_quantiles(h, i, s)
+
+
+def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-hitter items by units sold."""
+    h, i, m = _feeds(spark, data_dir, "order_headers", "order_items", "menu_items")
+    return sketches.approx_top_items(h, i, m)
+
+
+def order_value_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders far above their store's usual value."""
+    h, i, s = _feeds(spark, data_dir, "order_headers", "order_items", "stores")
+    return sketches.order_value_anomalies(h, i, s)

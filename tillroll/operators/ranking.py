@@ -92,3 +92,30 @@ def count_smaller(df: DataFrame, value_col: str, out_col: str,
     counts. Rows with a null value drop out.
     """
     return df.join(rows_before_value(df, value_col, out_col, descending), value_col)
+
+
+def group_quantile_values(df: DataFrame, group_col: str, value_col: str,
+                          probs: dict[str, float]) -> DataFrame:
+    """Per group, the exact value at position ceil(p * n) in ascending order, per ``probs``.
+
+    Values are reduced to a (group, value) histogram and ranked with range-partitioned
+    prefix sums, so a group holding most rows is still spread over many tasks; no
+    group's values are ever gathered in one place. Returns one row per group with
+    ``n`` and one column per name in ``probs``.
+    """
+    hist = (df.filter(F.col(value_col).isNotNull())
+            .groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_n")))
+    summed = prefix_sums(hist, [group_col, value_col], "_n", "_before")
+    starts = summed.groupBy(group_col).agg(F.min("_before").alias("_start"),
+                                           F.sum("_n").alias("n"))
+    targets = starts.select(group_col, "_start", "n",
+                            *[F.ceil(F.col("n") * F.lit(p)).cast("bigint").alias(f"_k_{name}")
+                              for name, p in probs.items()])
+    located = summed.join(targets, group_col).withColumn(
+        "_from", F.col("_before") - F.col("_start"))
+    picks = located.groupBy(group_col, "n").agg(*[
+        F.max(F.when((F.col("_from") < F.col(f"_k_{name}"))
+                     & (F.col(f"_k_{name}") <= F.col("_from") + F.col("_n")),
+                     F.col(value_col))).alias(name)
+        for name in probs])
+    return picks
