@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.model import ORDER_HEADERS
-from tillroll.operators import (customers, deletes, feed_quality, identity, integrity, inventory,
+from tillroll.operators import (baskets, customers, deletes, feed_quality, identity, integrity, inventory,
                                 maintenance, masking, sales, sketches, stores)
 from tillroll.operators import items as item_reports
 from tillroll.operators.orders import current_orders, distinct_lines
@@ -453,3 +453,17 @@ def order_value_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders far above their store's usual value."""
     h, i, s = _feeds(spark, data_dir, "order_headers", "order_items", "stores")
     return sketches.order_value_anomalies(h, i, s)
+
+
+# ---- baskets -----------------------------------------------------------------------
+
+def item_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item pairs bought together more often than chance."""
+    h, i, m = _feeds(spark, data_dir, "order_headers", "order_items", "menu_items")
+    return baskets.item_pair_affinity(h, i, m)
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item sets in at least 1% of orders."""
+    h, i, m = _feeds(spark, data_dir, "order_headers", "order_items", "menu_items")
+    return baskets.frequent_itemsets(h, i, m)
