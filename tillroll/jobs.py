@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.model import ORDER_HEADERS
 from tillroll.operators import (baskets, customers, deletes, feed_quality, identity, integrity, inventory,
-                                maintenance, masking, sales, sketches, stores)
+                                maintenance, masking, models, sales, sketches, stores)
 from tillroll.operators import items as item_reports
 from tillroll.operators.orders import current_orders, distinct_lines
 from tillroll.plans import load
@@ -467,3 +467,30 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item sets in at least 1% of orders."""
     h, i, m = _feeds(spark, data_dir, "order_headers", "order_items", "menu_items")
     return baskets.frequent_itemsets(h, i, m)
+
+
+# ---- predictive reports ------------------------------------------------------------
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily order forecast per store for 2025-12-04 to 2025-12-31."""
+    h, s = _feeds(spark, data_dir, "order_headers", "stores")
+    return models.demand_forecast(h, s)
+
+
+def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn probability per customer with orders before 2025-10-01."""
+    h, i, c = _feeds(spark, data_dir, "order_headers", "order_items", "customers")
+    return models.churn_prediction(h, i, c)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer segments by recency, frequency and spend."""
+    h, i, c = _feeds(spark, data_dir, "order_headers", "order_items", "customers")
+    return models.customer_segments(h, i, c)
+
+
+def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five unbought menu items recommended to each registered customer."""
+    h, i, m, c = _feeds(spark, data_dir, "order_headers", "order_items", "menu_items",
+                        "customers")
+    return models.item_recommendations(h, i, m, c)
