@@ -225,7 +225,7 @@ def dedupe_masked_phone(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The storable customer table, written to a fresh folder and read back."""
     (c,) = _feeds(spark, data_dir, "customers")
-    out = fresh_dir(spark, "customers-masked")
+    out = f"{fresh_dir(spark, 'customers-masked')}/customers"
     masking.mask_customers(c).write.parquet(out)
     return spark.read.parquet(out)
 

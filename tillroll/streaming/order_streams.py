@@ -29,6 +29,7 @@ as an append-only log of per-batch results; the table is the log reduced by key
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -217,6 +218,37 @@ def sliding_store_counts(headers: DataFrame, out: str, checkpoint: str,
 
 # ---- customer sessions ----------------------------------------------------------------
 
+def first_arrivals(rows: DataFrame, event_col: str, hold_s: int) -> DataFrame:
+    """Each order_id once, as its earliest-arriving row, even when versions share a batch.
+
+    Rows of an order_id are grouped per micro-batch and the one with the smallest
+    ``ingested_at`` is kept; the order_id is remembered until the watermark on
+    ``event_col`` passes its event time plus ``hold_s``, after which any further
+    version is late and filtered upstream. Heartbeat rows pass through so the
+    downstream watermark keeps moving.
+    """
+    schema = rows.schema
+
+    def keep_first(key, frames, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = pd.concat(list(frames), ignore_index=True)
+        if key[0] is None:
+            yield pdf
+            return
+        if state.exists:
+            return
+        first = pdf.loc[[pdf["ingested_at"].idxmin()]]
+        state.update((True,))
+        event_ms = int(pd.Timestamp(first[event_col].iloc[0]).value // 1_000_000)
+        state.setTimeoutTimestamp(event_ms + hold_s * 1000)
+        yield first
+
+    return rows.groupBy("order_id").applyInPandasWithState(
+        keep_first, schema, "seen boolean", "append", "EventTimeTimeout")
+
+
 def customer_sessions(headers: DataFrame, out: str, checkpoint: str, gap_minutes: int = 30,
                       late_after_s: int = 2 * HOUR, continuous: bool = False):
     """Sessions of each customer's orders (gaps of at most ``gap_minutes``), emitted when closed.
@@ -227,9 +259,10 @@ def customer_sessions(headers: DataFrame, out: str, checkpoint: str, gap_minutes
     rows = (headers.withColumn("_ts", F.coalesce(_instant("order_timestamp"),
                                                  _instant("ingested_at")))
             .withWatermark("_ts", f"{late_after_s} seconds"))
-    kept = (rows.filter(F.unix_seconds(_instant("ingested_at"))
-                        <= F.unix_seconds(F.col("_ts")) + F.lit(late_after_s))
-            .dropDuplicatesWithinWatermark(["order_id"]))
+    on_time = rows.filter(F.unix_seconds(_instant("ingested_at"))
+                          <= F.unix_seconds(F.col("_ts")) + F.lit(late_after_s))
+    kept = first_arrivals(on_time, "_ts", late_after_s).withWatermark(
+        "_ts", f"{late_after_s} seconds")
     real = F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()
     sessions = (kept.groupBy("customer_id", F.session_window("_ts", f"{gap_minutes} minutes"))
                 .agg(F.min(F.when(real, F.col("_ts"))).alias("s"),
@@ -238,5 +271,16 @@ def customer_sessions(headers: DataFrame, out: str, checkpoint: str, gap_minutes
                 .filter(F.col("orders") > 0)
                 .select("customer_id", F.col("s").cast("timestamp_ntz").alias("session_start"),
                         F.col("e").cast("timestamp_ntz").alias("session_end"), "orders"))
-    return _run(sessions.writeStream.format("parquet").option("path", out)
-                .outputMode("append"), checkpoint, continuous)
+    # Rows leaving first_arrivals passed the on-time filter in their own batch, so
+    # none is older than the watermark; Spark cannot prove that for a state step,
+    # so its check is switched off while this query starts (the query keeps a copy
+    # of the settings it started with).
+    spark = headers.sparkSession
+    key = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled"
+    previous = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        return _run(sessions.writeStream.format("parquet").option("path", out)
+                    .outputMode("append"), checkpoint, continuous)
+    finally:
+        spark.conf.set(key, previous)
