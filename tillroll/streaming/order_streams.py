@@ -218,35 +218,47 @@ def sliding_store_counts(headers: DataFrame, out: str, checkpoint: str,
 
 # ---- customer sessions ----------------------------------------------------------------
 
-def first_arrivals(rows: DataFrame, event_col: str, hold_s: int) -> DataFrame:
+def first_arrivals(rows: DataFrame, event_col: str, hold_s: int, buckets: int = 64) -> DataFrame:
     """Each order_id once, as its earliest-arriving row, even when versions share a batch.
 
-    Rows of an order_id are grouped per micro-batch and the one with the smallest
-    ``ingested_at`` is kept; the order_id is remembered until the watermark on
-    ``event_col`` passes its event time plus ``hold_s``, after which any further
-    version is late and filtered upstream. Heartbeat rows pass through so the
-    downstream watermark keeps moving.
+    Rows are grouped by a hash bucket of order_id, so each micro-batch makes one
+    vectorised call per bucket. Per order_id the row with the smallest
+    ``ingested_at`` is kept unless the order was seen before; a bucket's state
+    lists the orders it has seen with their event time, and an entry is dropped
+    once the watermark on ``event_col`` passes that time plus ``hold_s`` (any
+    later version is then late and filtered upstream). Heartbeat rows pass
+    through so the downstream watermark keeps moving.
     """
     schema = rows.schema
+    hold_ms = hold_s * 1000
 
     def keep_first(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(frames), ignore_index=True)
-        if key[0] is None:
-            yield pdf
-            return
-        if state.exists:
-            return
-        first = pdf.loc[[pdf["ingested_at"].idxmin()]]
-        state.update((True,))
-        event_ms = int(pd.Timestamp(first[event_col].iloc[0]).value // 1_000_000)
-        state.setTimeoutTimestamp(event_ms + hold_s * 1000)
-        yield first
-
-    return rows.groupBy("order_id").applyInPandasWithState(
-        keep_first, schema, "seen boolean", "append", "EventTimeTimeout")
+        pdf = pd.concat(list(frames), ignore_index=True).drop(columns=["_bucket"])
+        beats = pdf[pdf["order_id"].isna()]
+        if len(beats):
+            yield beats
+        real = pdf[pdf["order_id"].notna()]
+        seen_ids, seen_ms = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
+        watermark = state.getCurrentWatermarkMs()
+        seen = pd.DataFrame({"order_id": pd.Series(seen_ids, dtype="int64"),
+                             "ms": pd.Series(seen_ms, dtype="int64")})
+        seen = seen[seen["ms"] + hold_ms >= watermark]
+        if len(real):
+            first = real.sort_values("ingested_at", kind="stable").drop_duplicates("order_id")
+            fresh = first[~first["order_id"].isin(seen["order_id"])]
+            if len(fresh):
+                yield fresh
+                event_ms = pd.to_datetime(fresh[event_col]).astype("int64") // 1_000_000
+                seen = pd.concat([seen, pd.DataFrame({
+                    "order_id": fresh["order_id"].astype("int64").to_numpy(),
+                    "ms": event_ms.to_numpy()})], ignore_index=True)
+        state.update((seen["order_id"].tolist(), seen["ms"].tolist()))
+
+    return (rows.withColumn("_bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets)))
+            .groupBy("_bucket")
+            .applyInPandasWithState(keep_first, schema,
+                                    "order_ids array<bigint>, event_ms array<bigint>",
+                                    "append", "NoTimeout"))
 
 
 def customer_sessions(headers: DataFrame, out: str, checkpoint: str, gap_minutes: int = 30,
