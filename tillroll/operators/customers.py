@@ -18,6 +18,7 @@ from tillroll.operators.orders import (
     ORDER_VALUES_CTES, current_orders, known_store_orders, money, order_values,
     registered_orders)
 from tillroll.operators.ranking import count_smaller
+from tillroll.session import work_dir
 
 
 def customer_lifetime_value(headers: DataFrame, items: DataFrame,
@@ -67,6 +68,9 @@ def rfm_scores(headers: DataFrame, items: DataFrame, customers: DataFrame,
                             - F.unix_micros(F.col("last_at").cast("timestamp")))
                            / F.lit(86_400_000_000)).cast("int").alias("recency_days"),
                    "frequency", money("monetary").alias("monetary")))
+    # The per-customer table feeds three rankings and a count; materialise it once.
+    work_dir(per.sparkSession)
+    per = per.checkpoint(eager=True)
     n = F.lit(per.count())
     scored = count_smaller(per, "recency_days", "c_r", descending=True)
     scored = count_smaller(scored, "frequency", "c_f")

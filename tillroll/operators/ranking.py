@@ -21,6 +21,10 @@ from pyspark.sql import types as T
 from tillroll.session import work_dir
 
 
+# Largest histogram ranked in a single ordered pass instead of by range partitions.
+SMALL_HISTOGRAM = 100_000
+
+
 def _partition_count(df: DataFrame) -> int:
     spark = df.sparkSession
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
@@ -80,7 +84,14 @@ def rows_before_value(df: DataFrame, value_col: str, out_col: str,
     hist = (df.filter(F.col(value_col).isNotNull())
             .groupBy(F.col(value_col).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
             .withColumn(key, -F.col("_value") if descending else F.col("_value")))
-    summed = prefix_sums(hist.select(key, "_n"), [key], "_n", out_col)
+    if hist.limit(SMALL_HISTOGRAM + 1).count() <= SMALL_HISTOGRAM:
+        # Checked above: few distinct values, so one ordered pass over the histogram
+        # is cheaper than ranging it, and its size does not grow with the rows.
+        earlier = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+        summed = hist.select(key, F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+                             .cast("bigint").alias(out_col))
+    else:
+        summed = prefix_sums(hist.select(key, "_n"), [key], "_n", out_col)
     return summed.select((-F.col(key) if descending else F.col(key)).alias(value_col), out_col)
 
 
