@@ -81,9 +81,9 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def assert_same_rows(spark_rows, oracle_rows, ordered: bool = False) -> None:
+def assert_same_rows(spark_rows, expected_rows, ordered: bool = False) -> None:
     left = [tuple(_norm(v) for v in r) for r in spark_rows]
-    right = [tuple(_norm(v) for v in r) for r in oracle_rows]
+    right = [tuple(_norm(v) for v in r) for r in expected_rows]
     assert len(left) == len(right), f"{len(left)} rows vs {len(right)} rows"
     if not ordered:
         left.sort(key=_sort_key)

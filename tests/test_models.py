@@ -1,4 +1,4 @@
-"""Predictive reports judged on held-out data and on their structural promises."""
+"""Predictive reports checked on held-out data and on their structural promises."""
 
 from __future__ import annotations
 

@@ -35,7 +35,7 @@ def test_matches_sql(spark, sf001, job, sql):
 
 
 def _brute_force_groups(rows):
-    """Union-find over customers sharing a normalised contact (test reference)."""
+    """Union-find over customers sharing a normalised contact (brute force for the test)."""
     parent = {}
 
     def find(x):
