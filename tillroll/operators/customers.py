@@ -17,7 +17,7 @@ from tillroll.model import AS_OF
 from tillroll.operators.orders import (
     ORDER_VALUES_CTES, current_orders, known_store_orders, money, order_values,
     registered_orders)
-from tillroll.operators.ranking import count_smaller
+from tillroll.operators.ranking import count_smaller, gap_sessions
 from tillroll.session import work_dir
 
 
@@ -166,23 +166,14 @@ FROM pairs GROUP BY store_id
 def sessionize(orders: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Group each customer's orders into sessions split by gaps longer than ``gap_seconds``.
 
-    The window is partitioned by customer, so each customer's orders are sorted
-    together; a gap of exactly ``gap_seconds`` stays in the session.
+    A gap of exactly ``gap_seconds`` stays in the session. Orders are ranked in
+    range partitions, so one customer with a large share of all orders does not
+    land in a single task.
     """
-    w = Window.partitionBy("customer_id").orderBy("order_timestamp", "order_id")
-    ts = F.unix_micros(F.col("order_timestamp").cast("timestamp"))
-    prev = F.lag(ts).over(w)
-    flagged = orders.select(
-        "customer_id", "order_timestamp", "order_id",
-        F.when(prev.isNull() | (ts - prev > gap_seconds * 1_000_000), 1).otherwise(0)
-        .alias("_new"))
-    numbered = flagged.withColumn(
-        "_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (numbered.groupBy("customer_id", "_session")
-            .agg(F.min("order_timestamp").alias("session_start"),
-                 F.max("order_timestamp").alias("session_end"),
-                 F.count(F.lit(1)).alias("orders"))
-            .select("customer_id", "session_start", "session_end", "orders"))
+    return (gap_sessions(orders, "customer_id", "order_timestamp", "order_id",
+                         gap_seconds * 1_000_000)
+            .select("customer_id", "session_start", "session_end",
+                    F.col("rows").alias("orders")))
 
 
 def customer_order_sessions(headers: DataFrame, customers: DataFrame) -> DataFrame:

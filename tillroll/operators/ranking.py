@@ -14,6 +14,7 @@ if an executor is lost and work is retried.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,3 +131,73 @@ def group_quantile_values(df: DataFrame, group_col: str, value_col: str,
                      F.col(value_col))).alias(name)
         for name in probs])
     return picks
+
+
+def gap_sessions(df: DataFrame, key_col: str, time_col: str, order_col: str,
+                 gap_micros: int) -> DataFrame:
+    """Split each key's rows, in (time, order) order, into sessions at gaps over ``gap_micros``.
+
+    Returns (key, session_start, session_end, rows). Rows are range-partitioned on
+    (key, time, order), so one key holding most rows still spans many tasks. Each
+    task marks session starts inside its range; the first row of a range is checked
+    against the last row of the previous non-empty range through a table with one
+    row per partition, and session numbers are made global with per-partition
+    offsets, as in :func:`prefix_sums`.
+    """
+    spark = df.sparkSession
+    work_dir(spark)
+    order = [F.col(key_col).asc_nulls_first(), F.col(time_col).asc_nulls_first(),
+             F.col(order_col).asc_nulls_first()]
+    ranged = (df.select(key_col, time_col, order_col,
+                        F.unix_micros(F.col(time_col).cast("timestamp")).alias("_t"))
+              .repartitionByRange(_partition_count(df), *order)
+              .sortWithinPartitions(*order)
+              .withColumn("_part", F.spark_partition_id()))
+    schema = T.StructType(ranged.schema.fields + [
+        T.StructField("_first", T.BooleanType(), False),
+        T.StructField("_local", T.LongType(), False)])
+
+    def mark(batches):
+        prev_key, prev_t, carried, seen = None, None, 0, False
+        for batch in batches:
+            if batch.empty:
+                continue
+            keys = batch[key_col].to_numpy()
+            times = batch["_t"].to_numpy(dtype="int64")
+            before_key = np.concatenate([[prev_key], keys[:-1]])
+            before_t = np.concatenate([[prev_t if prev_t is not None else 0], times[:-1]])
+            new = (before_key != keys) | (times - before_t > gap_micros)
+            first = np.zeros(len(batch), dtype=bool)
+            if not seen:
+                new[0] = True
+                first[0] = True
+            batch["_first"] = first
+            batch["_local"] = carried + np.cumsum(new.astype("int64"))
+            carried = int(batch["_local"].iloc[-1])
+            prev_key, prev_t, seen = keys[-1], int(times[-1]), True
+            yield batch
+
+    local = ranged.mapInPandas(mark, schema).checkpoint(eager=True)
+    ends = local.groupBy("_part").agg(
+        F.max("_local").alias("_total"),
+        F.max(F.struct("_local", F.col(key_col).alias("k"), F.col("_t").alias("t")))
+        .alias("_last"),
+        F.max(F.when(F.col("_first"), F.struct(F.col(key_col).alias("k"),
+                                                F.col("_t").alias("t")))).alias("_head"))
+    w = Window.orderBy("_part")
+    previous = F.lag("_last").over(w)
+    joined = ends.select(
+        "_part", "_total",
+        F.when(previous.isNotNull() & (previous["k"] == F.col("_head.k"))
+               & (F.col("_head.t") - previous["t"] <= gap_micros), 1).otherwise(0)
+        .alias("_corr"))
+    offsets = joined.select(
+        "_part", "_corr",
+        F.coalesce(F.sum(F.col("_total") - F.col("_corr")).over(
+            w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    numbered = local.join(F.broadcast(offsets), "_part").select(
+        key_col, time_col, (F.col("_offset") + F.col("_local") - F.col("_corr")).alias("_session"))
+    return (numbered.groupBy(key_col, "_session")
+            .agg(F.min(time_col).alias("session_start"), F.max(time_col).alias("session_end"),
+                 F.count(F.lit(1)).alias("rows"))
+            .drop("_session"))
