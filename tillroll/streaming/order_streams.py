@@ -37,6 +37,9 @@ from tillroll.model import spec
 from tillroll.operators.orders import current_orders, money, paid_amount
 
 HOUR = 3600
+# How long, in arrival time, an order is remembered so later versions are not
+# taken for first arrivals.
+FIRST_ARRIVAL_MEMORY_S = 48 * HOUR
 
 
 def read_stream(spark: SparkSession, landing: str, table: str,
@@ -51,6 +54,24 @@ def _instant(col: str) -> F.Column:
     return F.col(col).cast("timestamp")
 
 
+def _run_after_state_step(spark: SparkSession, writer, checkpoint: str,
+                          continuous: bool = False):
+    """Start a query whose first_arrivals step feeds a watermarked aggregation.
+
+    Rows leaving first_arrivals are never older than the watermark of the step
+    after it (they are current arrivals, or passed an on-time filter in their own
+    batch); Spark cannot prove that for a state step, so its check is switched off
+    while the query starts. The query keeps a copy of the settings it started with.
+    """
+    key = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled"
+    previous = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        return _run(writer, checkpoint, continuous)
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _run(writer, checkpoint: str, continuous: bool = False):
     writer = writer.option("checkpointLocation", checkpoint)
     if continuous:
@@ -167,12 +188,17 @@ def windowed_counts(headers: DataFrame, length_s: int, slide_s: int, late_after_
                     keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """(counts, late rows): first arrivals counted per key and window, and the late ones.
 
-    A row is late for a window when it arrives more than ``late_after_s`` after the
-    window's end. Counts are emitted once per window, when the watermark on the
-    window start shows no on-time row can still arrive.
+    Each order counts once, as its earliest-arriving row (:func:`first_arrivals`,
+    remembering orders for ``FIRST_ARRIVAL_MEMORY_S`` of arrival time). A row is late
+    for a window when it arrives more than ``late_after_s`` after the window's end.
+    Counts are emitted once per window, when the watermark on the window start shows
+    no on-time row can still arrive.
     """
     delay = length_s + late_after_s
-    rows = (headers
+    arrivals = (headers.withColumn("_arr", _instant("ingested_at"))
+                .withWatermark("_arr", "0 seconds"))
+    firsts = first_arrivals(arrivals, "_arr", FIRST_ARRIVAL_MEMORY_S).drop("_arr")
+    rows = (firsts
             .withColumn("_start", F.explode(
                 F.when(F.col("order_id").isNotNull(), _window_starts(length_s, slide_s))
                 .otherwise(F.array(F.unix_seconds(_instant("ingested_at"))))))
@@ -181,7 +207,6 @@ def windowed_counts(headers: DataFrame, length_s: int, slide_s: int, late_after_
     deadline = F.col("_start") + F.lit(delay)
     on_time = F.unix_seconds(_instant("ingested_at")) <= deadline
     counts = (rows.filter(on_time)
-              .dropDuplicatesWithinWatermark(["order_id", "_ws"])
               .groupBy(*keys, "_ws").agg(F.count("order_id").alias("orders"))
               .filter(F.col("orders") > 0)
               .select(*keys, F.col("_ws").cast("timestamp_ntz").alias("window_start"),
@@ -201,10 +226,13 @@ def hourly_orders(headers: DataFrame, out: str, late_out: str, checkpoint: str,
     Late first arrivals go to the side output at ``late_out``.
     """
     counts, late = windowed_counts(headers, HOUR, HOUR, 2 * HOUR, [])
-    q1 = _run(counts.writeStream.format("parquet").option("path", out).outputMode("append"),
-              f"{checkpoint}/counts", continuous)
-    q2 = _run(late.writeStream.format("parquet").option("path", late_out).outputMode("append"),
-              f"{checkpoint}/late", continuous)
+    spark = headers.sparkSession
+    q1 = _run_after_state_step(
+        spark, counts.writeStream.format("parquet").option("path", out).outputMode("append"),
+        f"{checkpoint}/counts", continuous)
+    q2 = _run_after_state_step(
+        spark, late.writeStream.format("parquet").option("path", late_out).outputMode("append"),
+        f"{checkpoint}/late", continuous)
     return q1, q2
 
 
@@ -212,17 +240,20 @@ def sliding_store_counts(headers: DataFrame, out: str, checkpoint: str,
                          continuous: bool = False):
     """Per store, order counts in one-hour windows sliding every 15 minutes."""
     counts, _ = windowed_counts(headers, HOUR, HOUR // 4, 2 * HOUR, ["store_id"])
-    return _run(counts.writeStream.format("parquet").option("path", out).outputMode("append"),
-                checkpoint, continuous)
+    return _run_after_state_step(
+        headers.sparkSession,
+        counts.writeStream.format("parquet").option("path", out).outputMode("append"),
+        checkpoint, continuous)
 
 
 # ---- customer sessions ----------------------------------------------------------------
 
-def first_arrivals(rows: DataFrame, event_col: str, hold_s: int, buckets: int = 64) -> DataFrame:
+def first_arrivals(rows: DataFrame, event_col: str, hold_s: int,
+                   buckets: int | None = None) -> DataFrame:
     """Each order_id once, as its earliest-arriving row, even when versions share a batch.
 
-    Rows are grouped by a hash bucket of order_id, so each micro-batch makes one
-    vectorised call per bucket. Per order_id the row with the smallest
+    Rows are grouped by a hash bucket of order_id (one bucket per shuffle partition
+    by default), so each micro-batch makes one vectorised call per bucket. Per order_id the row with the smallest
     ``ingested_at`` is kept unless the order was seen before; a bucket's state
     lists the orders it has seen with their event time, and an entry is dropped
     once the watermark on ``event_col`` passes that time plus ``hold_s`` (any
@@ -231,6 +262,8 @@ def first_arrivals(rows: DataFrame, event_col: str, hold_s: int, buckets: int =
     """
     schema = rows.schema
     hold_ms = hold_s * 1000
+    if buckets is None:
+        buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
     def keep_first(key, frames, state):
         pdf = pd.concat(list(frames), ignore_index=True).drop(columns=["_bucket"])
@@ -283,16 +316,7 @@ def customer_sessions(headers: DataFrame, out: str, checkpoint: str, gap_minutes
                 .filter(F.col("orders") > 0)
                 .select("customer_id", F.col("s").cast("timestamp_ntz").alias("session_start"),
                         F.col("e").cast("timestamp_ntz").alias("session_end"), "orders"))
-    # Rows leaving first_arrivals passed the on-time filter in their own batch, so
-    # none is older than the watermark; Spark cannot prove that for a state step,
-    # so its check is switched off while this query starts (the query keeps a copy
-    # of the settings it started with).
-    spark = headers.sparkSession
-    key = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled"
-    previous = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
-    try:
-        return _run(sessions.writeStream.format("parquet").option("path", out)
-                    .outputMode("append"), checkpoint, continuous)
-    finally:
-        spark.conf.set(key, previous)
+    return _run_after_state_step(
+        headers.sparkSession,
+        sessions.writeStream.format("parquet").option("path", out).outputMode("append"),
+        checkpoint, continuous)
