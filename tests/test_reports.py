@@ -26,6 +26,8 @@ CASES = [
     (jobs.price_lookup, items.PRICE_LOOKUP_SQL),
     (jobs.ingredient_demand_per_store_day, inventory.INGREDIENT_DEMAND_PER_STORE_DAY_SQL),
     (jobs.stock_cover_days, inventory.STOCK_COVER_DAYS_SQL),
+    (jobs.status_funnel_per_store, stores.STATUS_FUNNEL_PER_STORE_SQL),
+    (jobs.completion_delay_per_store, stores.COMPLETION_DELAY_PER_STORE_SQL),
 ]
 
 

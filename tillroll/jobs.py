@@ -494,3 +494,15 @@ def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     h, i, m, c = _feeds(spark, data_dir, "order_headers", "order_items", "menu_items",
                         "customers")
     return models.item_recommendations(h, i, m, c)
+
+
+def status_funnel_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each store's orders per month that reached Completed or Cancelled."""
+    (h,) = _feeds(spark, data_dir, "order_headers")
+    return stores.status_funnel_per_store(h)
+
+
+def completion_delay_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes from order to its first Completed version, per store and hour of day."""
+    (h,) = _feeds(spark, data_dir, "order_headers")
+    return stores.completion_delay_per_store(h)

@@ -1,5 +1,6 @@
 """Store reports: monthly KPIs, staffing heatmap, peak hour, daily revenue with
-trailing averages, a city/store/month roll-up and the category mix.
+trailing averages, a city/store/month roll-up, the category mix, the status funnel
+and completion delays.
 
 All of them aggregate orders (or lines) down to a store-level grain first. Windows
 then run per store over that small grain (hours, days or categories), so a store
@@ -206,3 +207,68 @@ SELECT store_id, category, units::BIGINT AS units,
        units::DOUBLE / sum(units) OVER (PARTITION BY store_id) AS share
 FROM pc
 """
+
+
+def _order_outcomes(headers: DataFrame) -> DataFrame:
+    """Per order_id, in one aggregation over all versions: the current store and time,
+    whether any version says Completed or Cancelled, and when Completed first arrived."""
+    status = F.lower(F.trim(F.col("status")))
+    return headers.groupBy("order_id").agg(
+        F.max_by(F.struct("store_id", "order_timestamp"), "ingested_at").alias("_cur"),
+        F.max(status == "completed").alias("_completed"),
+        F.max(status == "cancelled").alias("_cancelled"),
+        F.min(F.when(status == "completed", F.col("ingested_at"))).alias("_completed_at"))
+
+
+def status_funnel_per_store(headers: DataFrame) -> DataFrame:
+    """Per store_id and month: orders, and how many reached Completed or Cancelled in any version."""
+    o = _order_outcomes(headers)
+    return (o.groupBy(F.col("_cur.store_id").alias("store_id"),
+                      month_of("_cur.order_timestamp").alias("month"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count(F.when(F.col("_completed"), 1)).alias("completed_orders"),
+                 F.count(F.when(F.col("_cancelled"), 1)).alias("cancelled_orders"))
+            .withColumn("completion_rate", F.col("completed_orders") / F.col("orders"))
+            .withColumn("cancel_rate", F.col("cancelled_orders") / F.col("orders")))
+
+
+STATUS_FUNNEL_PER_STORE_SQL = """
+WITH o AS (
+  SELECT order_id,
+         arg_max(store_id, ingested_at) AS store_id, arg_max(order_timestamp, ingested_at) AS ts,
+         bool_or(lower(trim(status)) = 'completed') AS c, bool_or(lower(trim(status)) = 'cancelled') AS x
+  FROM order_headers GROUP BY order_id
+)
+SELECT store_id, date_trunc('month', ts)::DATE AS month, count(*)::BIGINT AS orders,
+       count(*) FILTER (WHERE c)::BIGINT AS completed_orders,
+       count(*) FILTER (WHERE x)::BIGINT AS cancelled_orders,
+       (count(*) FILTER (WHERE c))::DOUBLE / count(*) AS completion_rate,
+       (count(*) FILTER (WHERE x))::DOUBLE / count(*) AS cancel_rate
+FROM o GROUP BY 1, 2
+"""
+
+
+def completion_delay_per_store(headers: DataFrame) -> DataFrame:
+    """Per store_id and hour of order: completed orders and the mean and longest time,
+    in minutes, from placing the order to the first Completed version reaching the feed."""
+    o = _order_outcomes(headers).filter(F.col("_completed_at").isNotNull())
+    minutes = ((F.unix_micros(F.col("_completed_at").cast("timestamp"))
+                - F.unix_micros(F.col("_cur.order_timestamp").cast("timestamp"))) / 60_000_000)
+    return (o.groupBy(F.col("_cur.store_id").alias("store_id"),
+                      F.hour("_cur.order_timestamp").cast("int").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("completed_orders"),
+                 F.avg(minutes).alias("avg_minutes"), F.max(minutes).alias("max_minutes")))
+
+
+COMPLETION_DELAY_PER_STORE_SQL = """
+WITH o AS (
+  SELECT order_id, arg_max(store_id, ingested_at) AS store_id,
+         arg_max(order_timestamp, ingested_at) AS ts,
+         min(ingested_at) FILTER (WHERE lower(trim(status)) = 'completed') AS done
+  FROM order_headers GROUP BY order_id
+)
+SELECT store_id, hour(ts)::INTEGER AS hour, count(*)::BIGINT AS completed_orders,
+       avg(epoch_us(done) - epoch_us(ts)) / 60000000.0 AS avg_minutes,
+       max(epoch_us(done) - epoch_us(ts)) / 60000000.0 AS max_minutes
+FROM o WHERE done IS NOT NULL GROUP BY 1, 2
+"""
