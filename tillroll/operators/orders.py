@@ -43,6 +43,22 @@ def paid_amount() -> Column:
     return F.col("quantity") * F.col("price_at_time_of_order")
 
 
+def paid_cents() -> Column:
+    """The line amount at the price paid in whole cents, as a 64-bit integer.
+
+    Sums of these stay in primitive longs (a decimal sum wider than 18 digits is
+    kept as arbitrary-precision objects); ANSI mode raises on overflow.
+    """
+    return (F.col("quantity").cast("bigint")
+            * (F.col("price_at_time_of_order") * 100).cast("bigint"))
+
+
+def cents_to_money(cents: Column | str) -> Column:
+    """Whole cents back to an exact ``decimal(38,2)`` amount."""
+    c = F.col(cents) if isinstance(cents, str) else cents
+    return (c.cast("decimal(38,0)") * F.lit(1).cast("decimal(3,2)") / 100).cast(VALUE)
+
+
 def _latest_row(headers: DataFrame, ascending: bool) -> DataFrame:
     order = F.col("ingested_at").asc() if ascending else F.col("ingested_at").desc()
     w = Window.partitionBy("order_id").orderBy(order)
@@ -85,7 +101,7 @@ def line_totals(items: DataFrame) -> DataFrame:
     """Per order_id over counted lines: exact value, number of lines and units."""
     return (counted_lines(items)
             .groupBy("order_id")
-            .agg(F.sum(paid_amount()).alias("order_value"),
+            .agg(cents_to_money(F.sum(paid_cents())).alias("order_value"),
                  F.count(F.lit(1)).alias("lines"),
                  F.sum("quantity").alias("units")))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.orders import (
     ORDER_VALUES_CTES, counted_lines, current_orders, distinct_customers, distinct_lines,
-    money, normalized_status, order_values, paid_amount, valid_lines, zero_money)
+    cents_to_money, money, normalized_status, order_values, paid_cents, valid_lines, zero_money)
 
 
 def revenue_per_store(headers: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
@@ -72,7 +72,8 @@ def item_sales(headers: DataFrame, items: DataFrame, menu: DataFrame) -> DataFra
     """
     per_item = (valid_lines(items, headers)
                 .groupBy("item_id")
-                .agg(F.sum("quantity").alias("units"), F.sum(paid_amount()).alias("revenue")))
+                .agg(F.sum("quantity").alias("units"),
+                     cents_to_money(F.sum(paid_cents())).alias("revenue")))
     return per_item.join(menu.select("item_id", "name", "category"), "item_id")
 
 
