@@ -81,3 +81,18 @@ def test_write_by_day_replaces_only_rewritten_dates(spark, sf001):
     expected = {r[0]: r[1] for r in before}
     expected[one_day.select(F.to_date("order_timestamp")).first()[0]] = 1
     assert_same_rows(sorted(after.items()), sorted(expected.items()))
+
+
+def test_reset_tables_is_repeatable(spark):
+    from tillroll.model import TABLES
+    from tillroll.sources.catalog import reset_tables
+    root = fresh_dir(spark, "catalog-test")
+    for _ in range(2):
+        names = reset_tables(spark, "orders_test", f"{root}/tables")
+    assert names == [t.target for t in TABLES.values()]
+    for t in TABLES.values():
+        table = spark.table(f"orders_test.{t.target}")
+        assert table.count() == 0
+        assert [f.name for f in table.schema.fields] == t.target_columns
+        assert [f.dataType for f in table.schema.fields] == \
+            [t.column(c).dtype for c in t.target_columns]
