@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.orders import (
-    ORDER_VALUES_CTES, counted_lines, current_orders, distinct_customers, distinct_lines,
+    ORDER_VALUES_CTES, current_orders, distinct_customers, distinct_lines,
     cents_to_money, money, normalized_status, order_values, paid_cents, valid_lines, zero_money)
 
 
