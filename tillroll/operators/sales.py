@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.orders import (
     ORDER_VALUES_CTES, current_orders, distinct_customers, distinct_lines,
     cents_to_money, money, normalized_status, order_values, paid_cents, valid_lines, zero_money)
+from tillroll.operators.ranking import rows_before_value
 
 
 def revenue_per_store(headers: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
@@ -270,8 +271,9 @@ ORDER BY i.ingredient_id
 def store_comparison(headers: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
     """Per store, idle ones included: orders, revenue, mean ticket, revenue share and rank.
 
-    Share and rank are windows over the store table (one row per store), never
-    over orders.
+    The revenue total is one scalar aggregate; a store's rank is one plus the number
+    of stores with strictly more revenue, from the size-checked histogram ranking,
+    so no window spans the whole store table.
     """
     per_store = (order_values(headers, items).groupBy("store_id")
                  .agg(F.count(F.lit(1)).alias("orders"), F.sum("order_value").alias("revenue")))
@@ -279,16 +281,16 @@ def store_comparison(headers: DataFrame, items: DataFrame, stores: DataFrame) ->
               .select("store_id", "city",
                       F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
                       F.coalesce(money("revenue"), zero_money()).alias("revenue")))
-    everything = Window.partitionBy()
-    total = F.sum("revenue").over(everything)
-    return (joined.select(
-        "store_id", "city", "orders", "revenue",
-        F.when(F.col("orders") > 0, F.col("revenue").cast("double") / F.col("orders"))
-        .alias("avg_ticket"),
-        F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))
-        .alias("share"),
-        F.rank().over(Window.orderBy(F.desc("revenue"))).cast("int").alias("rank"))
-        .orderBy("rank", "store_id"))
+    total = joined.agg(F.sum("revenue")).first()[0] or 0
+    ahead = rows_before_value(joined, "revenue", "_ahead", descending=True)
+    return (joined.join(ahead, "revenue")
+            .select("store_id", "city", "orders", "revenue",
+                    F.when(F.col("orders") > 0, F.col("revenue").cast("double") / F.col("orders"))
+                    .alias("avg_ticket"),
+                    (F.col("revenue").cast("double") / F.lit(float(total))
+                     if total != 0 else F.lit(None).cast("double")).alias("share"),
+                    (F.col("_ahead") + 1).cast("int").alias("rank"))
+            .orderBy("rank", "store_id"))
 
 
 STORE_COMPARISON_SQL = f"""

@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.orders import (
@@ -65,14 +65,13 @@ def approx_top_items(headers: DataFrame, items: DataFrame, menu: DataFrame,
                      min_share: float = 0.02) -> DataFrame:
     """Items whose share of all units sold is at least ``min_share``, with their units.
 
-    Units are summed per item with map-side partial aggregation; the total and the
-    share are computed over that per-item table, whose size the menu bounds.
+    Units are summed per item with map-side partial aggregation; the total is one
+    scalar aggregate over that per-item table, whose size the menu bounds.
     """
     per_item = (valid_lines(items, headers).join(menu.select("item_id"), "item_id", "left_semi")
                 .groupBy("item_id").agg(F.sum("quantity").alias("units")))
-    total = F.sum("units").over(Window.partitionBy())
-    return (per_item.withColumn("_share", F.col("units") / total)
-            .filter(F.col("_share") >= min_share)
+    total = per_item.agg(F.sum("units")).first()[0] or 0
+    return (per_item.filter(F.col("units") >= F.lit(min_share * total))
             .select("item_id", F.col("units").cast("double").alias("est_units")))
 
 
