@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, main_text, quality, secrets, token_counts, warc
+from tillroll.llm import bpe, decontaminate, main_text, near_dedup, neighbours, quality, repeats, secrets, token_counts, warc
 from tillroll.llm.storage import table
 
 
@@ -68,3 +68,36 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Page records as read back from WARC archives of all pages."""
     return warc.archive_round_trip(table(spark, folder, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats passages of the benchmark, and of which items."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = decontaminate.find_passages(docs, table(spark, folder, "benchmark"))
+    n_words = F.size(decontaminate.words(F.coalesce("text", F.lit(""))))
+    ids = F.coalesce("item_ids", F.array().cast("array<string>"))
+    return docs.select("doc_id", n_words.cast("long").alias("n_words")).join(found, "doc_id", "left").select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.size(ids).cast("long").alias("n_items"), F.sha2(F.concat_ws(",", ids), 256).alias("items_sha256"),
+        (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents and the one of each group that is kept."""
+    return near_dedup.near_duplicates(table(spark, folder, "documents")).withColumn(
+        "kept", F.col("doc_id") == F.col("component_id"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth one."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that repeat anywhere."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    cut = repeats.remove_repeats(docs)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", (F.octet_length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
