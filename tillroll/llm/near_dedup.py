@@ -7,8 +7,9 @@ register collisions drops most of the others, and the full shingle sets decide.
 
 Copies with equal shingle sets are one text from the start. In a band's group no two
 members are paired with each other at first: all are compared with the member that shares
-most bands with others. Only members that stay apart from it are compared further, and
-only with texts that they aren't already linked to through others.
+most bands with others. Members that stay apart from it are compared with texts that they
+aren't already linked to, but only where a link is possible at all: shingles that no other
+text has bound how similar a text can be to any other.
 """
 
 from __future__ import annotations
@@ -30,6 +31,12 @@ _MANTISSA = 10
 _EMPTY = np.uint16(0xFFFF)
 _BLOCK_WORDS = 1 << 18
 _TO = np.uint64(64 - 7)  # a hash's first 7 bits name one of 128 buckets
+# For each bucket all buckets in a random order, itself first.
+_LENDERS = np.random.default_rng(5).random((BUCKETS, BUCKETS))
+np.fill_diagonal(_LENDERS, -1)
+_LENDERS = _LENDERS.argsort(1)
+
+
 def shingle_hashes(text: str, width: int = 5) -> np.ndarray:
     """Sorted distinct hashes of the word shingles of a whole text, A to Z in lower case."""
     words = text.encode().lower().split()
@@ -58,12 +65,19 @@ def registers(hashes: np.ndarray) -> np.ndarray:
 
 
 def _bands(sketch: np.ndarray) -> np.ndarray:
-    """A key for each band that has any shingle."""
+    """A key for each band of registers.
+
+    An empty bucket takes the register of the first filled one in an order of its own, so that
+    texts with few shingles don't share a band for a single common one.
+    """
+    filled = sketch != _EMPTY
+    if not filled.all():
+        sketch = sketch[_LENDERS[np.arange(BUCKETS), filled[_LENDERS].argmax(1)]]
     rows = sketch[:BUCKETS // ROWS * ROWS].reshape(-1, ROWS)
     keys = np.arange(1, len(rows) + 1, dtype=np.uint64)
     for column in rows.T:
         keys = mixed(keys * FACTOR + column)
-    return keys[(rows != _EMPTY).any(1)].view(np.int64)
+    return keys.view(np.int64)
 
 
 def estimated_similarity(a: np.ndarray, b: np.ndarray, n: float, m: float) -> tuple[float, int]:
@@ -83,7 +97,7 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
                 found = shingle_hashes(text or "", width)
                 sketch = registers(found) if len(found) else np.full(BUCKETS, _EMPTY)
                 rows.append((doc, len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
-                             sketch.tobytes(), _bands(sketch)))
+                             sketch.tobytes(), _bands(sketch) if len(found) else []))
             kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
                                              names=["doc_id", "n_shingles", "content", "sketch", "bands"])
@@ -136,6 +150,25 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
             .mapInArrow(compared, "a long, b long"))
 
 
+def _common_sizes(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """doc_id, its number of shingles, and how many of them another of the given texts has too."""
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                found = shingle_hashes(text or "", width).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc), pa.int64()), pa.array(found)],
+                                                 names=["doc_id", "shingle"])
+
+    shingles = (docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
+                .dropDuplicates(["doc_id"]).mapInArrow(listed, "doc_id long, shingle long"))
+    # A shingle of one text only counts for its size; one of several counts for each of them.
+    held = stored(shingles, "unsettled-shingles")
+    alone = (held.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("doc_id").alias("doc_id"))
+             .where("texts = 1").groupBy("doc_id").agg(F.count("*").alias("alone")))
+    return held.groupBy("doc_id").agg(F.count("*").alias("size")).join(alone, "doc_id", "left").select(
+        "doc_id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
     """doc_id, n_shingles and component_id of every document (doc_id, text).
 
@@ -173,10 +206,16 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     centre = hubs.join(joined, hubs.hub == joined.node, "left").select(
         "band", "hub", F.coalesce("component", "hub").alias("main"))
     placed = stored(placed.join(centre, "band"), "placed-members")
-    apart = placed.where("component <> main").select("band", F.col("doc_id").alias("other"),
-                                                     F.col("component").alias("other_component"))
-    rest = (placed.where("doc_id <> hub").join(apart, "band").where("component <> other_component")
-            .select(*ordered("doc_id", "other")).distinct())
+    open_bands = placed.where("component <> main").select("band").distinct()
+    unsettled = stored(placed.join(open_bands, "band").join(_common_sizes(
+        docs, placed.join(open_bands, "band").select("doc_id").distinct(), width), "doc_id"), "unsettled-members")
+    apart = unsettled.where("component <> main").select(
+        "band", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "size", "common")])
+    # The shared part is within both common parts, and all else is in the union.
+    possible = (F.lit(100 + percent) * F.least("common", "other_common")
+                >= F.lit(percent) * (F.col("size") + F.col("other_size")))
+    rest = (unsettled.where("doc_id <> hub").join(apart, "band").where("component <> other_component").where(possible)
+            .select(*ordered("doc_id", "other_doc_id")).distinct())
     more = stored(_confirmed(stored(_likely(rest, distinct, percent), "rest-pairs"), docs, width, percent), "rest-links")
 
     groups = connected_components(links.union(more))
