@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import FMClassifier
-from pyspark.ml.feature import HashingTF, MinMaxScaler, VectorAssembler
+from pyspark.ml.feature import HashingTF, MinMaxScaler, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +22,9 @@ _STATISTICS = ("symbols", "capitals", "digits", "marks", "word_length", "distinc
 _HIDDEN = "_quality_"
 
 
-def _share(pattern: str, text: Column) -> Column:
-    """Share of a text's characters that match a character class."""
-    return 1 - F.length(F.regexp_replace(text, pattern, "")) / F.greatest(F.length(text), F.lit(1))
+def _share(others: str, text: Column) -> Column:
+    """Share of a text's characters that are left when runs of all others are taken out."""
+    return F.length(F.regexp_replace(text, others, "")) / F.greatest(F.length(text), F.lit(1))
 
 
 def features(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -35,9 +35,9 @@ def features(docs: DataFrame, text: str = "text") -> DataFrame:
     # Distinct words are compared with what prose of that length has, which grows as a power of it.
     distinct = F.size(F.array_distinct(words))
     stats = {
-        "symbols": _share(r"[^#$%&*|@<>{}\[\]~^\\=+]+", t) * -1 + 1,
-        "capitals": 1 - _share(r"\P{Lu}+", t), "digits": 1 - _share(r"[^0-9]+", t),
-        "marks": 1 - _share(r"[^!?.,;:]+", t),
+        "symbols": _share(r"[^#$%&*|@<>{}\[\]~^\\=+]+", t),
+        "capitals": _share(r"\P{Lu}+", t), "digits": _share(r"[^0-9]+", t),
+        "marks": _share(r"[^!?.,;:]+", t),
         "word_length": F.least(F.length(t) / n / 20, F.lit(1.0)),
         "distinct_words": distinct / n, "repeats": 1 - distinct / F.pow(n, F.lit(0.85)),
         "line_length": F.least(F.log1p(F.length(t) / (1 + F.length(t) - F.length(F.translate(t, "\n", "")))) / 10, F.lit(1.0)),
@@ -61,9 +61,10 @@ def train(labelled: DataFrame, text: str = "text", label: str = "label", max_row
     shares = {k: min(1.0, max_rows / 2 / n) for k, n in counts.items()}
     rows = stored(features(labelled.sampleBy("label", shares, seed)).drop("text").repartition(4), "quality-sample")
     steps = [HashingTF(inputCol=_HIDDEN + "words", outputCol=_HIDDEN + "hashed", numFeatures=hashed_words, binary=True),
+             Normalizer(inputCol=_HIDDEN + "hashed", outputCol=_HIDDEN + "terms"),  # else long texts drown all else
              VectorAssembler(inputCols=[_HIDDEN + k for k in _STATISTICS], outputCol=_HIDDEN + "raw"),
              MinMaxScaler(inputCol=_HIDDEN + "raw", outputCol=_HIDDEN + "scaled"),
-             VectorAssembler(inputCols=[_HIDDEN + "scaled", _HIDDEN + "hashed"], outputCol=_HIDDEN + "features"),
+             VectorAssembler(inputCols=[_HIDDEN + "scaled", _HIDDEN + "terms"], outputCol=_HIDDEN + "features"),
              FMClassifier(featuresCol=_HIDDEN + "features", labelCol="label", factorSize=factors, maxIter=80,
                           stepSize=0.05, regParam=1e-4, initStd=0.01, seed=seed, solver="adamW",
                           probabilityCol=_HIDDEN + "probability", predictionCol=_HIDDEN + "prediction",
