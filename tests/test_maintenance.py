@@ -61,12 +61,15 @@ def test_store_hides_uncommitted_versions(spark):
 
 
 def test_clustered_tables_share_buckets(spark, sf001):
-    lines = jobs.clustered_write(spark, sf001, buckets=4)
+    lines = jobs.clustered_write(spark, sf001, lines_per_bucket=20_000)
     name = [t for t in spark.catalog.listTables() if t.name.startswith("order_items_by_order_")]
     orders_name = name[0].name.replace("order_items_by_order_", "orders_by_order_")
-    joined = lines.join(spark.table(orders_name), "order_id")
+    joined = lines.hint("merge").join(spark.table(orders_name), "order_id")
     plan = joined._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange hashpartitioning" not in plan
+    assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
+    plain = spark.read.parquet(*lines.inputFiles()).hint("merge").join(spark.table(orders_name), "order_id")
+    assert "Exchange hashpartitioning" in plain._jdf.queryExecution().executedPlan().toString()
+    assert len(lines.inputFiles()) == 4
 
 
 def test_write_by_day_replaces_only_rewritten_dates(spark, sf001):
@@ -89,6 +92,9 @@ def test_reset_tables_is_repeatable(spark):
     root = fresh_dir(spark, "catalog-test")
     for _ in range(2):
         names = reset_tables(spark, "orders_test", f"{root}/tables")
+        assert spark.table("orders_test.stores").count() == 0
+        spark.sql("INSERT INTO orders_test.stores (store_id) VALUES (1)")
+    reset_tables(spark, "orders_test", f"{root}/tables")
     assert names == [t.target for t in TABLES.values()]
     for t in TABLES.values():
         table = spark.table(f"orders_test.{t.target}")
@@ -96,3 +102,19 @@ def test_reset_tables_is_repeatable(spark):
         assert [f.name for f in table.schema.fields] == t.target_columns
         assert [f.dataType for f in table.schema.fields] == \
             [t.column(c).dtype for c in t.target_columns]
+
+
+def test_drifted_part_file_rejects_the_feed(spark, sf001):
+    from tillroll.sources.feeds import check_feed_schema
+    root = fresh_dir(spark, "feed-test")
+    stores = read_feed(spark, sf001, "stores")
+    stores.limit(2).write.parquet(f"{root}/stores.parquet")
+    assert check_feed_schema(spark, root, "stores") is None
+    stores.limit(2).drop("city").write.mode("append").parquet(f"{root}/stores.parquet")
+    assert check_feed_schema(spark, root, "stores") == "columns differ"
+
+
+def test_contact_keys_hold_no_contact(spark, sf001):
+    from tillroll.operators.identity import contact_keys
+    keys = contact_keys(read_feed(spark, sf001, "customers"))
+    assert keys.count() > 0 and keys.where("length(key) <> 64 or key like '%@%'").count() == 0

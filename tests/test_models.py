@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
@@ -98,3 +99,11 @@ def test_recommendations_are_new_menu_items(spark, sf001):
     assert rows
     assert not ({(r["customer_id"], r["item_id"]) for r in rows} & set(bought))
     assert all(r["item_id"] in menu and 1 <= r["rank"] <= 5 for r in rows)
+    registered = {r[0] for r in duck_rows("SELECT customer_id FROM customers", sf001)}
+    owned: dict[int, set[int]] = {c: set() for c in registered}
+    for customer, item in bought:
+        if customer in registered and item in menu:
+            owned[customer].add(item)
+    sold = set().union(*owned.values())
+    given = Counter(r["customer_id"] for r in rows)
+    assert all(given[c] == min(5, len(sold - mine)) for c, mine in owned.items())

@@ -19,7 +19,7 @@ from tillroll.operators import items as item_reports
 from tillroll.operators.orders import current_orders, distinct_lines
 from tillroll.plans import load
 from tillroll.session import fresh_dir
-from tillroll.sources import store, writers
+from tillroll.sources import catalog, store, writers
 from tillroll.sources.feeds import read_all_feeds, read_feed, read_feeds_report
 
 
@@ -391,9 +391,13 @@ def delete_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes
 
 
-def clustered_write(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
-    """Orders and lines bucketed and sorted by order_id; the lines table read back."""
+def clustered_write(spark: SparkSession, data_dir: str, lines_per_bucket: int = 5_000_000) -> DataFrame:
+    """Orders and lines bucketed and sorted by order_id; the lines table read back.
+
+    The number of buckets follows the number of lines, so that a bucket fits one task.
+    """
     h, i = _feeds(spark, data_dir, "order_headers", "order_items")
+    buckets = max(4, -(-i.count() // lines_per_bucket))
     root = fresh_dir(spark, "clustered")
     suffix = root.rsplit("-", 1)[-1]
     writers.write_bucketed(current_orders(h), f"orders_by_order_{suffix}", f"{root}/orders",
@@ -424,6 +428,31 @@ def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_dataset(spark, data_dir, fresh_dir(spark, "order-store"))
 
 
+def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the order store, reset it, and fill it again: rows of each table at every step."""
+    root = fresh_dir(spark, "reset")
+    database = "order_store_" + root.rsplit("-", 1)[-1]
+    _, staged = store.stage(spark, f"{root}/staging", load.prepare_dataset(read_all_feeds(spark, data_dir)))
+
+    def fill() -> None:
+        for name, path in staged.items():
+            columns = spark.table(f"{database}.{name}").columns
+            spark.read.parquet(path).select(columns).write.insertInto(f"{database}.{name}")
+
+    def rows() -> dict[str, int]:
+        return {name: spark.table(f"{database}.{name}").count() for name in staged}
+
+    catalog.reset_tables(spark, database, f"{root}/tables")
+    fill()
+    before = rows()
+    catalog.reset_tables(spark, database, f"{root}/tables")
+    after = rows()
+    fill()
+    reloaded = rows()
+    return spark.createDataFrame([(t, before[t], after[t], reloaded[t]) for t in staged],
+                                 "table_name string, rows_before bigint, rows_after bigint, rows_reloaded bigint")
+
+
 def load_dataset_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load passing rows into a fresh store and return the quarantine of failing ones."""
     return load.load_dataset_quarantine(spark, data_dir, fresh_dir(spark, "order-store"))

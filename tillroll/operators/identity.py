@@ -4,12 +4,12 @@ Two records match when they share a normalised email (trimmed, NFC, lower case)
 or a normalised phone (its decimal digits, at least seven). Contacts are the
 join key, never the customer, and every step is an equi-join or an aggregation.
 
-Identity groups are the connected components of the record-contact graph, found
-by iterative minimum-label propagation: each contact takes the smallest label of
-its records, each record the smallest label of its contacts, until nothing
-changes. Label minima are partial aggregations, so a contact shared by a huge
-number of records is reduced on the map side. Lineage is cut with a checkpoint
-to the shared work folder on every round.
+Contacts leave the customer rows as SHA-256 digests only: equal contacts still meet, and
+nothing that is shuffled or written holds one in clear.
+
+Identity groups are the connected components of records linked by a shared contact. Each
+record is linked with the smallest record of each of its contacts, so a contact with very
+many holders costs one link for each, not one for each pair.
 """
 
 from __future__ import annotations
@@ -18,18 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import masks
+from tillroll.operators.components import connected_components
 from tillroll.operators.orders import distinct_customers
-from tillroll.session import work_dir
 
 
 def contact_keys(customers: DataFrame) -> DataFrame:
-    """Distinct (customer_id, kind, key) for every usable normalised contact."""
+    """Distinct (customer_id, kind, key) for every usable contact; key is its digest."""
     c = distinct_customers(customers).select(
         "customer_id", masks.normalized_email("email").alias("email_key"),
         masks.normalized_phone("phone_number").alias("phone_key"))
     emails = c.select("customer_id", F.lit("email").alias("kind"), F.col("email_key").alias("key"))
     phones = c.select("customer_id", F.lit("phone").alias("kind"), F.col("phone_key").alias("key"))
-    return emails.unionByName(phones).filter(F.col("key").isNotNull()).distinct()
+    return (emails.unionByName(phones).filter(F.col("key").isNotNull())
+            .withColumn("key", F.sha2("key", 256)).distinct())
 
 
 def duplicate_customers(customers: DataFrame) -> DataFrame:
@@ -50,40 +51,15 @@ def duplicate_customers(customers: DataFrame) -> DataFrame:
         .alias("matched_on"))
 
 
-def connected_labels(edges: DataFrame, node_col: str, key_col: str) -> DataFrame:
-    """Smallest node id of each node's component in a node-key graph.
-
-    ``edges`` holds (node, key) pairs; nodes sharing a key are linked. Returns
-    (node, label) for every node with at least one edge.
-    """
-    spark = edges.sparkSession
-    work_dir(spark)
-    e = edges.select(node_col, key_col).distinct().checkpoint(eager=True)
-    labels = e.groupBy(node_col).agg(F.min(node_col).alias("label"))
-    labels = labels.select(node_col, F.col(node_col).alias("label")).checkpoint(eager=True)
-    while True:
-        key_label = (e.join(labels, node_col).groupBy(key_col)
-                     .agg(F.min("label").alias("_kl")))
-        proposed = (e.join(key_label, key_col).groupBy(node_col)
-                    .agg(F.min("_kl").alias("_new")))
-        updated = (labels.join(proposed, node_col, "left")
-                   .select(node_col, F.least("label", F.coalesce("_new", "label")).alias("label"),
-                           (F.col("_new") < F.col("label")).alias("_changed"))
-                   .checkpoint(eager=True))
-        changed = updated.filter("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-
-
 def customer_identity_groups(customers: DataFrame) -> DataFrame:
     """Records in identity groups of two or more: group_id (smallest id) and group size."""
-    keys = contact_keys(customers).select(
-        "customer_id", F.concat_ws(":", "kind", "key").alias("contact"))
-    labels = connected_labels(keys, "customer_id", "contact")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes.filter(F.col("group_size") >= 2), "label")
-            .select("customer_id", F.col("label").alias("group_id"), "group_size"))
+    keys = contact_keys(customers)
+    first = keys.groupBy("kind", "key").agg(F.min("customer_id").alias("b"))
+    links = keys.join(first, ["kind", "key"]).select(F.col("customer_id").alias("a"), "b")
+    groups = connected_components(links)
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias("customer_id"), F.col("component").alias("group_id"), "group_size")
 
 
 DUPLICATE_CUSTOMERS_SQL = """

@@ -8,6 +8,9 @@ by :func:`check_feed_schema` instead of silently changing query results.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,16 +36,26 @@ def _same_type(found: T.DataType, declared: T.DataType) -> bool:
 
 
 def check_feed_schema(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    """Compare a file's own schema (from its footer) with the declared one.
+    """Compare the schema of every part file (from its footer) with the declared one.
 
     Returns None when names, order and types all match, else a short reason.
     Only file metadata is read.
     """
+    try:
+        files = spark.read.schema(spec(name).schema).parquet(feed_path(data_dir, name)).inputFiles()
+    except AnalysisException:  # a missing feed
+        return "unreadable"
+    with ThreadPoolExecutor(16) as readers:
+        reasons = readers.map(lambda path: _schema_difference(spark, path, name), files)
+        return next((r for r in reasons if r), None) if files else "unreadable"
+
+
+def _schema_difference(spark: SparkSession, path: str, name: str) -> str | None:
     declared = spec(name).schema
     try:
-        found = spark.read.parquet(feed_path(data_dir, name)).schema
-    except Exception as exc:  # a missing or unreadable file rejects the table
-        return f"unreadable: {type(exc).__name__}"
+        found = spark.read.parquet(path).schema
+    except PySparkException:  # no Parquet file
+        return "unreadable"
     found_names = [f.name for f in found.fields]
     declared_names = [f.name for f in declared.fields]
     if found_names != declared_names:

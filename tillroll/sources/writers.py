@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 
 def write_bucketed(df: DataFrame, table_name: str, path: str, key: str, buckets: int) -> None:
-    """Save ``df`` as catalog table ``table_name`` at ``path``, bucketed and sorted by ``key``."""
-    (df.write.format("parquet").mode("errorifexists").option("path", path)
+    """Save ``df`` as catalog table ``table_name`` at ``path``, one sorted file for each bucket.
+
+    Rows are dealt by ``key`` into as many partitions as buckets first, so each task holds
+    exactly one bucket.
+    """
+    (df.repartition(buckets, key).write.format("parquet").mode("errorifexists").option("path", path)
      .bucketBy(buckets, key).sortBy(key).saveAsTable(table_name))
 
 

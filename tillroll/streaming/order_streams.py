@@ -249,11 +249,12 @@ def sliding_store_counts(headers: DataFrame, out: str, checkpoint: str,
 # ---- customer sessions ----------------------------------------------------------------
 
 def first_arrivals(rows: DataFrame, event_col: str, hold_s: int,
-                   buckets: int | None = None) -> DataFrame:
+                   buckets: int = 16) -> DataFrame:
     """Each order_id once, as its earliest-arriving row, even when versions share a batch.
 
-    Rows are grouped by a hash bucket of order_id (one bucket per shuffle partition
-    by default), so each micro-batch makes one vectorised call per bucket. Per order_id the row with the smallest
+    Rows are grouped by a hash bucket of order_id so each micro-batch makes one
+    vectorised call per bucket. Their number belongs to the stored state: a query must be
+    restarted with the one it began with, whatever the session's settings. Per order_id the row with the smallest
     ``ingested_at`` is kept unless the order was seen before; a bucket's state
     lists the orders it has seen with their event time, and an entry is dropped
     once the watermark on ``event_col`` passes that time plus ``hold_s`` (any
@@ -262,8 +263,6 @@ def first_arrivals(rows: DataFrame, event_col: str, hold_s: int,
     """
     schema = rows.schema
     hold_ms = hold_s * 1000
-    if buckets is None:
-        buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
     def keep_first(key, frames, state):
         pdf = pd.concat(list(frames), ignore_index=True).drop(columns=["_bucket"])
