@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from tillroll.llm.pretokens import splitter
 
 _NONE = np.iinfo(np.int64).max
-_KNOWN_PIECES = 1_000_000  # encoded pieces that a worker remembers
-_TREE_CELLS = 1 << 20  # leaves of the trees merged together
+_KNOWN_PIECES = 300_000  # encoded pieces that a worker remembers
+_TREE_CELLS = 1 << 18  # leaves of the trees merged together
+_ROWS = 512  # rows of a batch converted at a time
 _SLICE_CHARS = 1 << 21  # text cut into pieces at a time
 
 
@@ -49,11 +50,6 @@ class PairMerger:
         order = np.argsort(keys, kind="stable")
         self._keys, self._ranks = keys[order], order.astype(np.int64)
         self._merged = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
-        tokens = {i: bytes(letters[c] for c in t) for t, i in vocabulary.items()}
-        tokens |= {i: t.encode() for t, i in self.splitter.special.items()}
-        self._lengths = np.array([len(tokens.get(i, b"")) for i in range(max(tokens) + 1)])
-        self._starts = np.cumsum(self._lengths) - self._lengths
-        self._letters = np.frombuffer(b"".join(tokens[i] for i in sorted(tokens)), np.uint8)
         self._known: dict[str, bytes] = {}
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -159,6 +155,20 @@ class PairMerger:
                 yield self._encode_one(text) if pieces is None else self._look_up(pieces)
             start = end
 
+
+class TokenTable:
+    """The bytes that each token id stands for."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            file = json.load(f)
+        letters = byte_letters()
+        tokens = {i: bytes(letters[c] for c in t) for t, i in file["model"]["vocab"].items()}
+        tokens |= {t["id"]: t["content"].encode() for t in file["added_tokens"]}
+        self._lengths = np.array([len(tokens.get(i, b"")) for i in range(max(tokens) + 1)])
+        self._starts = np.cumsum(self._lengths) - self._lengths
+        self._letters = np.frombuffer(b"".join(tokens[i] for i in sorted(tokens)), np.uint8)
+
     def decode(self, ids: bytes) -> str:
         """The text of encoded ids; bytes that form no character become U+FFFD."""
         found = np.frombuffer(ids, "<u4").astype(np.int64)
@@ -172,6 +182,11 @@ class PairMerger:
         return b"".join(out).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=2)
+def _token_table(path: str) -> TokenTable:
+    return TokenTable(path)
+
+
 @lru_cache(maxsize=2)
 def _merger(path: str) -> PairMerger:
     return PairMerger(path)
@@ -187,8 +202,10 @@ def _mapped(df: DataFrame, source: str, name: str, kind: str, convert) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = pa.array(convert(batch.column(place).to_pylist()), arrow)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], made], names=batch.schema.names)
+            for start in range(0, batch.num_rows, _ROWS):
+                part = batch.slice(start, _ROWS)
+                made = pa.array(convert(part.column(place).to_pylist()), arrow)
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], made], names=part.schema.names)
 
     out = wide.mapInArrow(run, wide.schema)
     return out.drop(name).withColumnRenamed(hidden, name)
@@ -207,4 +224,4 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "toke
 
 def decode(encoded: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """Add the text that each row's token ids stand for; null ids count as none."""
-    return _mapped(encoded, ids, text, "string", lambda lists: [_merger(tokenizer).decode(b or b"") for b in lists])
+    return _mapped(encoded, ids, text, "string", lambda lists: [_token_table(tokenizer).decode(b or b"") for b in lists])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.pretokens import splitter
 
-_KNOWN_PIECES = 1_000_000
+_KNOWN_PIECES = 500_000
 _SLICE_CHARS = 1 << 21
 
 
