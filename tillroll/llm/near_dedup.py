@@ -8,8 +8,8 @@ register collisions drops most of the others, and the full shingle sets decide.
 Copies with equal shingle sets are one text from the start. In a band's group no two
 members are paired with each other at first: all are compared with the member that shares
 most bands with others. Members that stay apart from it are compared with texts that they
-aren't already linked to, but only where a link is possible at all: shingles that no other
-text has bound how similar a text can be to any other.
+aren't already linked to, but only where a link is possible at all: each shingle flips one bit
+of a short bitmap, and two texts differ in at least as many shingles as their bitmaps in bits.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.rolling import FACTOR, RollingHash, mixed
@@ -29,6 +29,7 @@ from tillroll.operators.components import connected_components
 BUCKETS, ROWS = 128, 5
 _MANTISSA = 10
 _EMPTY = np.uint16(0xFFFF)
+_WORDS = 16  # 64-bit words of a text's bitmap
 _BLOCK_WORDS = 1 << 18
 _TO = np.uint64(64 - 7)  # a hash's first 7 bits name one of 128 buckets
 # For each bucket all buckets in a random order, itself first.
@@ -64,6 +65,12 @@ def registers(hashes: np.ndarray) -> np.ndarray:
     return np.where(filled, packed, _EMPTY).astype("<u2")
 
 
+def bitmap(hashes: np.ndarray) -> np.ndarray:
+    """The parity of the number of shingles that fall on each bit."""
+    odd = np.bincount((hashes & np.uint64(64 * _WORDS - 1)).astype(np.int64), minlength=64 * _WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _bands(sketch: np.ndarray) -> np.ndarray:
     """A key for each band of registers.
 
@@ -97,13 +104,13 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
                 found = shingle_hashes(text or "", width)
                 sketch = registers(found) if len(found) else np.full(BUCKETS, _EMPTY)
                 rows.append((doc, len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
-                             sketch.tobytes(), _bands(sketch) if len(found) else []))
-            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
+                             sketch.tobytes(), bitmap(found), _bands(sketch) if len(found) else []))
+            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
-                                             names=["doc_id", "n_shingles", "content", "sketch", "bands"])
+                                             names=["doc_id", "n_shingles", "content", "sketch", "bits", "bands"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, content binary, sketch binary, bands array<long>")
+        run, "doc_id long, n_shingles long, content binary, sketch binary, bits array<long>, bands array<long>")
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -150,23 +157,14 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
             .mapInArrow(compared, "a long, b long"))
 
 
-def _common_sizes(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """doc_id, its number of shingles, and how many of them another of the given texts has too."""
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = shingle_hashes(text or "", width).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc), pa.int64()), pa.array(found)],
-                                                 names=["doc_id", "shingle"])
+def _within_reach(percent: int) -> Column:
+    """Whether the sizes and bitmaps of two texts allow the threshold.
 
-    shingles = (docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
-                .dropDuplicates(["doc_id"]).mapInArrow(listed, "doc_id long, shingle long"))
-    # A shingle of one text only counts for its size; one of several counts for each of them.
-    held = stored(shingles, "unsettled-shingles")
-    alone = (held.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("doc_id").alias("doc_id"))
-             .where("texts = 1").groupBy("doc_id").agg(F.count("*").alias("alone")))
-    return held.groupBy("doc_id").agg(F.count("*").alias("size")).join(alone, "doc_id", "left").select(
-        "doc_id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
+    Of n + m shingles in both sets, those that only one has are at least the bits that differ.
+    """
+    both = F.col("size") + F.col("other_size")
+    differing = sum((F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"other_bits{i}"))) for i in range(_WORDS)), F.lit(0))
+    return F.lit(100 + percent) * (both - differing) >= F.lit(2 * percent) * both
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
@@ -207,15 +205,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
         "band", "hub", F.coalesce("component", "hub").alias("main"))
     placed = stored(placed.join(centre, "band"), "placed-members")
     open_bands = placed.where("component <> main").select("band").distinct()
-    unsettled = stored(placed.join(open_bands, "band").join(_common_sizes(
-        docs, placed.join(open_bands, "band").select("doc_id").distinct(), width), "doc_id"), "unsettled-members")
+    bits = [f"bits{i}" for i in range(_WORDS)]
+    sizes = distinct.select("doc_id", F.col("n_shingles").alias("size"), *[F.col("bits")[i].alias(b) for i, b in enumerate(bits)])
+    unsettled = stored(placed.join(open_bands, "band").join(sizes, "doc_id"), "unsettled-members")
     apart = unsettled.where("component <> main").select(
-        "band", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "size", "common")])
-    # The shared part is within both common parts, and all else is in the union.
-    possible = (F.lit(100 + percent) * F.least("common", "other_common")
-                >= F.lit(percent) * (F.col("size") + F.col("other_size")))
-    rest = (unsettled.where("doc_id <> hub").join(apart, "band").where("component <> other_component").where(possible)
-            .select(*ordered("doc_id", "other_doc_id")).distinct())
+        "band", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "component", "size", *bits)])
+    rest = (unsettled.where("doc_id <> hub").join(apart, "band").where("component <> other_component")
+            .where(_within_reach(percent)).select(*ordered("doc_id", "other_doc_id")).distinct())
     more = stored(_confirmed(stored(_likely(rest, distinct, percent), "rest-pairs"), docs, width, percent), "rest-links")
 
     groups = connected_components(links.union(more))
