@@ -44,7 +44,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its very text."""
     path = tokenizer_file("byte_bpe_50k.json")
-    decoded = bpe.decode(bpe.encode(docs, path), path)
+    decoded = bpe.encode_and_decode(docs, path)
     return decoded.select("doc_id", "lang", "source", "token_ids",
                           (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                           (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))

@@ -35,7 +35,9 @@ def test_counts_and_encodings_match_the_library(make_docs, path, expected):
     docs = make_docs(TEXTS, n_tokens="clash", _counted="clash")
     counted = {r["doc_id"]: r["n_tokens"] for r in token_counts.count_tokens(docs, path).collect()}
     assert counted == {i: len(ids) for i, ids in enumerate(expected)}
-    for r in bpe.decode(bpe.encode(docs, path), path).collect():
+    both = bpe.encode_and_decode(docs, path)
+    assert sorted(both.collect()) == sorted(bpe.decode(bpe.encode(docs, path), path).collect())
+    for r in both.collect():
         assert np.frombuffer(r["token_ids"], "<u4").tolist() == expected[r["doc_id"]]
         assert r["decoded"] == (TEXTS[r["doc_id"]] or "")
     assert bpe.encode(docs.limit(0), path).count() == 0

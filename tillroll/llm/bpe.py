@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.pretokens import splitter
 
 _NONE = np.iinfo(np.int64).max
-_KNOWN_PIECES = 300_000  # encoded pieces that a worker remembers
+_KNOWN_PIECES = 150_000  # encoded pieces that a worker remembers
 _TREE_CELLS = 1 << 18  # leaves of the trees merged together
 _ROWS = 512  # rows of a batch converted at a time
 _SLICE_CHARS = 1 << 21  # text cut into pieces at a time
@@ -192,23 +192,22 @@ def _merger(path: str) -> PairMerger:
     return PairMerger(path)
 
 
-def _mapped(df: DataFrame, source: str, name: str, kind: str, convert) -> DataFrame:
-    """``df`` with a column made from one of its own by a function of a batch of values."""
-    hidden = "_converted"
-    while hidden in df.columns:
-        hidden += "_"
-    wide = df.select("*", F.lit(None).cast(kind).alias(hidden))
-    place, arrow = df.columns.index(source), {"binary": pa.binary(), "string": pa.string()}[kind]
+def _mapped(df: DataFrame, source: str, made: dict[str, str], convert) -> DataFrame:
+    """``df`` with columns (name to type) that a function makes from a batch of one column's values."""
+    hidden = {name: f"_converted{i}" for i, name in enumerate(made)}
+    while set(hidden.values()) & set(df.columns):
+        hidden = {name: h + "_" for name, h in hidden.items()}
+    wide = df.select("*", *[F.lit(None).cast(made[name]).alias(h) for name, h in hidden.items()])
+    place, kinds = df.columns.index(source), [{"binary": pa.binary(), "string": pa.string()}[k] for k in made.values()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(start, _ROWS)
-                made = pa.array(convert(part.column(place).to_pylist()), arrow)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], made], names=part.schema.names)
+                new = [pa.array(c, k) for c, k in zip(convert(part.column(place).to_pylist()), kinds)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-len(new)], *new], names=part.schema.names)
 
-    out = wide.mapInArrow(run, wide.schema)
-    return out.drop(name).withColumnRenamed(hidden, name)
+    return wide.mapInArrow(run, wide.schema).drop(*made).withColumnsRenamed({h: name for name, h in hidden.items()})
 
 
 def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
@@ -219,9 +218,23 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "toke
     null text counts as empty and an empty one has no ids. A column already named ``ids``
     is replaced; all others stay.
     """
-    return _mapped(docs, text, ids, "binary", lambda texts: _merger(tokenizer).encode([t or "" for t in texts]))
+    return _mapped(docs, text, {ids: "binary"}, lambda texts: [list(_merger(tokenizer).encode([t or "" for t in texts]))])
 
 
 def decode(encoded: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """Add the text that each row's token ids stand for; null ids count as none."""
-    return _mapped(encoded, ids, text, "string", lambda lists: [_token_table(tokenizer).decode(b or b"") for b in lists])
+    return _mapped(encoded, ids, {text: "string"},
+                   lambda lists: [[_token_table(tokenizer).decode(b or b"") for b in lists]])
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids",
+                      decoded: str = "decoded") -> DataFrame:
+    """Add the token ids of each text and the text that they decode to, as the two steps do.
+
+    One Python process a task does both, which takes half the memory of one for each step.
+    """
+    def both(texts: list[str | None]) -> list[list]:
+        found = list(_merger(tokenizer).encode([t or "" for t in texts]))
+        return [found, [_token_table(tokenizer).decode(b) for b in found]]
+
+    return _mapped(docs, text, {ids: "binary", decoded: "string"}, both)

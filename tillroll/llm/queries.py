@@ -28,8 +28,7 @@ def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
     path = tokenizer_file("byte_bpe_50k.json")
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    encoded = bpe.encode(docs, path).drop("text")
-    return bpe.decode(encoded, path).select(
+    return bpe.encode_and_decode(docs, path).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
