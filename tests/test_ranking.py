@@ -68,15 +68,15 @@ def test_positions_and_group_quantiles(spark):
         assert q[g] == (n, vs[-(-n // 4) - 1], vs[-(-3 * n // 4) - 1])
 
 
-def test_sessionize_splits_hot_customers(spark):
+def test_sessionize_matches_plain_python(spark):
     from tillroll.operators.customers import sessionize
-    # Made-up orders: customer 1 is far above the hot threshold used here.
+    # Made-up orders: customer 1 has nine tenths of them.
     rnd = random.Random(3)
     t0 = datetime(2025, 1, 1)
     rows, t = [], t0
     for oid in range(1, 3001):
         t += timedelta(minutes=rnd.choice([0, 10, 30, 31, 600]))
         rows.append((1 if oid % 10 else 2 + oid % 7, t, oid))
-    got = sessionize(_orders(spark, rows), hot_orders=500)
+    got = sessionize(_orders(spark, rows))
     assert_same_rows([tuple(r) for r in got.collect()],
                      _brute_sessions(rows, timedelta(minutes=30)))

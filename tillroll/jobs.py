@@ -17,7 +17,7 @@ from tillroll.operators import (baskets, customers, deletes, feed_quality, ident
                                 maintenance, masking, models, sales, sketches, stores)
 from tillroll.operators import items as item_reports
 from tillroll.operators.orders import current_orders, distinct_lines
-from tillroll.plans import load
+from tillroll.plans import append, load
 from tillroll.session import fresh_dir
 from tillroll.sources import catalog, store, writers
 from tillroll.sources.feeds import read_all_feeds, read_feed, read_feeds_report
@@ -346,6 +346,16 @@ def ingest_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return good.unionByName(store.read_table(spark, root, "order_items_quarantine"))
 
 
+def append_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and lines that reached the feeds from July 2025 on, appended to the stored earlier ones."""
+    orders, lines = append.batched_orders(*_feeds(spark, data_dir, "order_headers", "order_items"), "2025-07-01")
+    root = fresh_dir(spark, "appended-orders")
+    for batch in (1, 2):
+        append.append_batch(spark, root, orders.filter(F.col("batch") == batch), lines.filter(F.col("batch") == batch))
+    return store.read_table(spark, root, "order_items").select(
+        "order_item_id", "line_key", "order_id", "order_key", "batch")
+
+
 def merge_order_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge headers ingested from 2025-07-01 into the orders loaded before; counts."""
     (h,) = _feeds(spark, data_dir, "order_headers")

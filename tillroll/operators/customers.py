@@ -163,50 +163,14 @@ FROM pairs GROUP BY store_id
 """
 
 
-# Customers with more orders than this are sessionized over range partitions; at most
-# (orders / HOT_CUSTOMER_ORDERS) customers can exceed it, which bounds their id list.
-HOT_CUSTOMER_ORDERS = 1_000_000
-
-
-def _window_sessions(orders: DataFrame, gap_seconds: int) -> DataFrame:
-    w = Window.partitionBy("customer_id").orderBy("order_timestamp", "order_id")
-    ts = F.unix_micros(F.col("order_timestamp").cast("timestamp"))
-    prev = F.lag(ts).over(w)
-    flagged = orders.select(
-        "customer_id", "order_timestamp", "order_id",
-        F.when(prev.isNull() | (ts - prev > gap_seconds * 1_000_000), 1).otherwise(0)
-        .alias("_new"))
-    numbered = flagged.withColumn(
-        "_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (numbered.groupBy("customer_id", "_session")
-            .agg(F.min("order_timestamp").alias("session_start"),
-                 F.max("order_timestamp").alias("session_end"),
-                 F.count(F.lit(1)).alias("orders"))
-            .select("customer_id", "session_start", "session_end", "orders"))
-
-
-def sessionize(orders: DataFrame, gap_seconds: int = 1800,
-               hot_orders: int = HOT_CUSTOMER_ORDERS) -> DataFrame:
+def sessionize(orders: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Group each customer's orders into sessions split by gaps longer than ``gap_seconds``.
 
-    A gap of exactly ``gap_seconds`` stays in the session. Most customers are
-    sessionized with a window over their own orders. Customers with more than
-    ``hot_orders`` orders are split off (their ids form a table bounded by
-    orders / hot_orders and are broadcast) and ranked over range partitions, so
-    one customer with a large share of all orders never lands in a single task.
+    A gap of exactly ``gap_seconds`` stays in the session. Orders are split by ranges of
+    customer and time, so one customer with a large share of all orders spans many tasks.
     """
-    orders = orders.select("customer_id", "order_timestamp", "order_id")
-    hot = (orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
-           .filter(F.col("_n") > hot_orders).select("customer_id"))
-    if hot.limit(1).count() == 0:
-        return _window_sessions(orders, gap_seconds)
-    normal = orders.join(F.broadcast(hot), "customer_id", "left_anti")
-    heavy = orders.join(F.broadcast(hot), "customer_id", "left_semi")
-    spread = (gap_sessions(heavy, "customer_id", "order_timestamp", "order_id",
-                           gap_seconds * 1_000_000)
-              .select("customer_id", "session_start", "session_end",
-                      F.col("rows").alias("orders")))
-    return _window_sessions(normal, gap_seconds).unionByName(spread)
+    return gap_sessions(orders, "customer_id", "order_timestamp", "order_id",
+                        gap_seconds * 1_000_000).withColumnRenamed("rows", "orders")
 
 
 def customer_order_sessions(headers: DataFrame, customers: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Layout under a root folder::
 
     <root>/data/<version>/<table>/part-*.parquet
-    <root>/commits/<version>/part-*.json     one row per table: version, table, location
+    <root>/commits/<version>/part-*.json     one row per table folder: version, table, location
 
 A change writes every changed table into a new version folder first and its
 commit record last, through Spark's output committer. The record lists every
@@ -42,8 +42,8 @@ def _commits(spark: SparkSession, root: str) -> DataFrame | None:
         raise
 
 
-def table_locations(spark: SparkSession, root: str) -> dict[str, str]:
-    """Table name to folder for the latest committed version (empty for a new store)."""
+def table_locations(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """Table name to folders for the latest committed version (empty for a new store)."""
     commits = _commits(spark, root)
     if commits is None:
         return {}
@@ -51,13 +51,16 @@ def table_locations(spark: SparkSession, root: str) -> dict[str, str]:
     if latest is None:
         return {}
     rows = commits.filter(F.col("version") == latest).select("table", "location").collect()
-    return {r["table"]: r["location"] for r in rows}
+    locations: dict[str, list[str]] = {}
+    for r in rows:
+        locations.setdefault(r["table"], []).append(r["location"])
+    return locations
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     """A table of the latest committed version, or None when the store lacks it."""
-    location = table_locations(spark, root).get(table)
-    return spark.read.parquet(location) if location else None
+    locations = table_locations(spark, root).get(table)
+    return spark.read.parquet(*locations) if locations else None
 
 
 def stage(spark: SparkSession, root: str, tables: dict[str, DataFrame],
@@ -79,11 +82,18 @@ def stage(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     return version, locations
 
 
-def commit(spark: SparkSession, root: str, version: str, locations: dict[str, str]) -> None:
-    """Make a staged version visible, keeping the previous version's other tables."""
-    merged = {**table_locations(spark, root), **locations}
+def commit(spark: SparkSession, root: str, version: str, locations: dict[str, str],
+           keep_rows: bool = False) -> None:
+    """Make a staged version visible, keeping the previous version's other tables.
+
+    With ``keep_rows`` the staged folders add to what their tables held before.
+    """
+    held = table_locations(spark, root)
+    merged = held | {name: [*(held.get(name, []) if keep_rows else []), path]
+                     for name, path in locations.items()}
     record = spark.createDataFrame(
-        [(version, name, path) for name, path in sorted(merged.items())], COMMIT_SCHEMA)
+        [(version, name, path) for name, paths in sorted(merged.items()) for path in paths],
+        COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(f"{root}/commits/{version}")
 
 
@@ -93,3 +103,10 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     version, locations = stage(spark, root, tables, writers)
     commit(spark, root, version, locations)
     return version
+
+
+def append(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
+    """Add rows to tables in one new version; only the new rows are written."""
+    version, locations = stage(spark, root, tables)
+    commit(spark, root, version, locations, keep_rows=True)
+    return version

@@ -143,14 +143,17 @@ def store_revenue(headers: DataFrame, items: DataFrame, out: str, checkpoint: st
                   max_gap_days: int = 7, continuous: bool = False):
     """Join each counted line to its order's header as both arrive; log partial revenue.
 
-    Headers count once per order_id (first seen), lines once per order_item_id.
-    A line joins when the two arrival times are at most ``max_gap_days`` apart,
-    which also bounds the join state.
+    Headers count once per order_id, as their earliest arrival, lines once per
+    order_item_id. A line joins when the two arrival times are at most ``max_gap_days``
+    apart, which also bounds the join state. An order is remembered for twice that time
+    after its first arrival; a version sent later still would count as a new header.
     """
-    h = (headers.filter(F.col("order_id").isNotNull())
-         .select("order_id", "store_id", _instant("ingested_at").alias("h_at"))
-         .withWatermark("h_at", f"{max_gap_days} days")
-         .dropDuplicates(["order_id"]))
+    hold = f"{max_gap_days} days"
+    arrived = (headers.filter(F.col("order_id").isNotNull())
+               .select("order_id", "store_id", "ingested_at", _instant("ingested_at").alias("h_at"))
+               .withWatermark("h_at", hold))
+    h = (first_arrivals(arrived, "h_at", max_gap_days * 24 * HOUR).drop("ingested_at")
+         .withWatermark("h_at", hold))
     lines = (dedupe_lines(items, hold_hours=24 * max_gap_days, keep_arrival=True)
              .filter((F.col("quantity") > 0) & F.col("price_at_time_of_order").isNotNull())
              .select(F.col("order_id").alias("l_order_id"), "quantity", "price_at_time_of_order",
@@ -164,7 +167,8 @@ def store_revenue(headers: DataFrame, items: DataFrame, out: str, checkpoint: st
         (batch.groupBy("store_id")
          .agg(F.count(F.lit(1)).alias("lines"), F.sum(paid_amount()).alias("revenue"))
          .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id:012d}"))
-    return _run(joined.writeStream.foreachBatch(write), checkpoint, continuous)
+    return _run_after_state_step(headers.sparkSession, joined.writeStream.foreachBatch(write),
+                                 checkpoint, continuous)
 
 
 def store_revenue_table(spark: SparkSession, out: str) -> DataFrame:
@@ -204,8 +208,8 @@ def windowed_counts(headers: DataFrame, length_s: int, slide_s: int, late_after_
                 .otherwise(F.array(F.unix_seconds(_instant("ingested_at"))))))
             .withColumn("_ws", F.timestamp_seconds("_start"))
             .withWatermark("_ws", f"{delay} seconds"))
-    deadline = F.col("_start") + F.lit(delay)
-    on_time = F.unix_seconds(_instant("ingested_at")) <= deadline
+    deadline = (F.col("_start") + F.lit(delay)) * 1_000_000
+    on_time = F.unix_micros(_instant("ingested_at")) <= deadline
     counts = (rows.filter(on_time)
               .groupBy(*keys, "_ws").agg(F.count("order_id").alias("orders"))
               .filter(F.col("orders") > 0)
@@ -303,10 +307,12 @@ def customer_sessions(headers: DataFrame, out: str, checkpoint: str, gap_minutes
     rows = (headers.withColumn("_ts", F.coalesce(_instant("order_timestamp"),
                                                  _instant("ingested_at")))
             .withWatermark("_ts", f"{late_after_s} seconds"))
-    on_time = rows.filter(F.unix_seconds(_instant("ingested_at"))
-                          <= F.unix_seconds(F.col("_ts")) + F.lit(late_after_s))
-    kept = first_arrivals(on_time, "_ts", late_after_s).withWatermark(
-        "_ts", f"{late_after_s} seconds")
+    on_time = rows.filter(F.unix_micros(_instant("ingested_at"))
+                          <= F.unix_micros(F.col("_ts")) + F.lit(late_after_s * 1_000_000))
+    # Guests leave before the sessions, where they would all meet on one null key.
+    kept = (first_arrivals(on_time, "_ts", late_after_s)
+            .filter(F.col("order_id").isNull() | F.col("customer_id").isNotNull())
+            .withWatermark("_ts", f"{late_after_s} seconds"))
     real = F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()
     sessions = (kept.groupBy("customer_id", F.session_window("_ts", f"{gap_minutes} minutes"))
                 .agg(F.min(F.when(real, F.col("_ts"))).alias("s"),
