@@ -99,7 +99,7 @@ def item_pair_affinity(headers: DataFrame, items: DataFrame, menu: DataFrame,
                        min_support: float = 0.001, min_together: int = 2) -> DataFrame:
     """Pairs a < b with together >= ``min_together`` and support >= ``min_support``,
     with support, both confidences and lift."""
-    baskets = basket_items(headers, items, menu)
+    baskets = basket_items(headers, items, menu).checkpoint()
     n = baskets.select("order_id").distinct().count()
     if n == 0:
         return item_pair_affinity_empty(baskets)
@@ -169,7 +169,7 @@ def frequent_itemsets(headers: DataFrame, items: DataFrame, menu: DataFrame,
     mines the sets in parallel over item groups.
     """
     baskets = (basket_items(headers, items, menu).groupBy("order_id")
-               .agg(F.array_sort(F.collect_set("item_id")).alias("items")))
+               .agg(F.array_sort(F.collect_set("item_id")).alias("items")).checkpoint())
     n = baskets.count()
     model = FPGrowth(itemsCol="items", minSupport=min_support).fit(baskets)
     return model.freqItemsets.select(
