@@ -5,7 +5,8 @@ curve, on which points that are close in space mostly stay close. Several such o
 each with its own projection and shift, make up for neighbours that one curve tears apart.
 Each ordering is cut into key ranges with equal numbers of vectors. A query is compared
 with the vectors of its own range and of those beside it, and its best matches in all
-orderings are merged and ranked by the exact inner product.
+orderings are merged and ranked by the exact inner product. Equal vectors take one place
+together, so that a group of copies, however large, hides no neighbour.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.storage import stored
 
 _BITS = 10
+_PARTS = 16  # a group of equal vectors is first cut down in so many parts
 
 
 def hilbert_keys(cells: np.ndarray, bits: int = _BITS) -> np.ndarray:
@@ -65,18 +67,34 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+def _distinct(vectors: DataFrame, ids: int) -> DataFrame:
+    """Each distinct vector once: vec_id, the smallest it has, vector, and vec_ids, its ``ids`` smallest."""
+    parts = vectors.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(_PARTS)))
+    order = Window.partitionBy("vector", "part").orderBy("vec_id")
+    least = parts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= ids)
+    return least.groupBy("vector").agg(F.slice(F.array_sort(F.collect_list("vec_id")), 1, ids).alias("vec_ids")).select(
+        F.col("vec_ids")[0].alias("vec_id"), "vector", "vec_ids")
+
+
+def _spread(ids: np.ndarray, number: int) -> np.ndarray:
+    """12 bits that order the vectors of one grid cell, in another way for each ordering."""
+    mixed = ids.astype(np.uint64) + np.uint64((number + 1) * 0x9E3779B97F4A7C15 % 2 ** 64)
+    mixed = (mixed ^ mixed >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ mixed >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return (mixed >> np.uint64(52)).astype(np.int64)
+
+
 def _placed(vectors: DataFrame, orderings: int, dims: int) -> DataFrame:
-    """A row for each vector and ordering, with its place there; equal vectors are spread by id."""
+    """A row for each vector and ordering, with its place there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             rows = _matrix(batch.column(1))
             rows /= np.linalg.norm(rows, axis=1)[:, None]
-            ids = batch.column(0).to_numpy().astype(np.uint64)
-            tie = (ids * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(52)).astype(np.int64)
+            ids = batch.column(0).to_numpy()
             for number in range(orderings):
-                place = ordering(rows, number, dims) << 12 | tie
+                place = ordering(rows, number, dims) << 12 | _spread(ids, number)
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, pa.array(np.full(len(ids), number, np.int32)), pa.array(place)],
                     names=["vec_id", "vector", "ordering", "place"])
@@ -85,7 +103,7 @@ def _placed(vectors: DataFrame, orderings: int, dims: int) -> DataFrame:
 
 
 def _best(k: int):
-    """Exact scores of the ``k`` best candidates of each query in one block of a key range."""
+    """Exact scores of the ``k`` best candidates of each query, itself included, in one block of a key range."""
     def run(table: pa.Table) -> pa.Table:
         asks = table.column("asks").to_numpy()
         ids = table.column("vec_id").to_numpy()
@@ -94,15 +112,15 @@ def _best(k: int):
         out = []
         for i in range(0, len(queries) if len(ids) else 0, 256):
             scores = queries[i:i + 256] @ rows.T
-            last = max(0, len(ids) - k - 1)  # one more, as a query may meet itself
+            last = max(0, len(ids) - k)
             least = np.partition(scores, last, axis=1)[:, last] - 1e-9
             for query, own, line, bound in zip(queries[i:i + 256], query_ids[i:i + 256], scores, least):
-                near = np.flatnonzero((line >= bound) & (ids != own))
+                near = np.flatnonzero(line >= bound)
                 exact = (rows[near] * query).sum(axis=1)
                 order = np.lexsort((ids[near], -exact))[:k]
                 out.append((np.full(len(order), own), ids[near][order], exact[order]))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
-        return pa.table(columns, names=["query_id", "vec_id", "score"])
+        return pa.table(columns, names=["asked", "vec_id", "score"])
 
     return run
 
@@ -121,7 +139,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, orderings: int
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector")).where(
         ~bad & F.exists(vector, lambda x: x != 0))
-    placed = stored(_placed(usable, orderings, dims), "curve-orderings")
+    # One more than asked for, as a query's own vector is among them.
+    distinct = stored(_distinct(usable, k + 1), "distinct-vectors")
+    own = usable.join(queries.select(F.col("vec_id").cast("long").alias("vec_id")).distinct(), "vec_id", "left_semi")
+    asked = stored(own.withColumnRenamed("vec_id", "query_id").join(distinct.select("vector", "vec_id"), "vector")
+                   .select("query_id", "vec_id"), "asked-vectors")
+    placed = stored(_placed(distinct.select("vec_id", "vector"), orderings, dims), "curve-orderings")
     shares = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
     cuts = placed.groupBy("ordering").agg(F.percentile_approx("place", shares, 10_000).alias("cuts"),
                                           F.ceil(F.count("*") / ranges / block).cast("int").alias("blocks"))
@@ -132,13 +155,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, orderings: int
     candidates = ranged.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")).withColumn(
         "asks", F.lit(False)).select(base)
     near = F.sequence(F.greatest(F.col("range") - beside, F.lit(0)), F.least(F.col("range") + beside, F.lit(ranges - 1)))
-    asking = (ranged.join(queries.select(F.col("vec_id").cast("long").alias("vec_id")).distinct(), "vec_id", "left_semi")
+    asking = (ranged.join(asked.select("vec_id").distinct(), "vec_id", "left_semi")
               .withColumn("range", F.explode(near))
               .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .withColumn("asks", F.lit(True)).select(base))
     found = candidates.union(asking).groupBy("ordering", "range", "block").applyInArrow(
-        _best(k), "query_id long, vec_id long, score double")
-    merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+        _best(k + 1), "asked long, vec_id long, score double")
+    merged = found.groupBy("asked", "vec_id").agg(F.max("score").alias("score"))
+
+    def first(rows: DataFrame) -> DataFrame:
+        order = Window.partitionBy("asked").orderBy(F.desc("score"), "vec_id")
+        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k + 1)
+
+    copies = first(merged).drop("rank").join(distinct.select("vec_id", "vec_ids"), "vec_id").select(
+        "asked", "score", F.explode("vec_ids").alias("vec_id"))
+    best = first(copies).groupBy("asked").agg(F.array_sort(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("best"))
+    others = F.slice(F.filter("best", lambda b: b["vec_id"] != F.col("query_id")), 1, k)
+    return (asked.withColumnRenamed("vec_id", "asked").join(best, "asked")
+            .select("query_id", F.posexplode(others).alias("at", "b"))
+            .select("query_id", (F.col("at") + 1).alias("rank"), "b.vec_id", "b.score"))
