@@ -3,8 +3,10 @@
 Text of one kind sits under the same path of tags from the root. For each path of a page
 its text length and punctuation are added up; long, punctuated text marks content, short
 link-like text marks menus. The ratios are smoothed over neighbouring blocks and fused,
-and the paths above the page's threshold name the content. The smallest element that
-holds them gives the article, so that its title and short lines stay.
+and the paths above the page's threshold name the content. From the smallest element that
+holds most of it, the article is found by going up, so that its title and short lines stay.
+Labels such as "sidebar" name what stands around an article, but only where they don't
+cover the page's content itself.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import html as references
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,48 +33,84 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q "
                     "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that never hold the article.
-_APART = frozenset("head nav footer aside form button select menu dialog".split())
+_APART = frozenset("head nav footer aside button select menu dialog".split())
 # Words in class, id and role that name what stands around an article.
 _LABELS = frozenset("ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice "
                     "alert popup modal newsletter subscribe signup sidebar nav navbar navigation menu breadcrumb "
-                    "breadcrumbs footer header masthead comment comments disqus replies reply share sharing social "
-                    "related recommended pagination pager toolbar search login complementary contentinfo".split())
+                    "breadcrumbs footer header masthead share sharing social pagination pager toolbar search login "
+                    "complementary contentinfo".split())
+# The same for other texts, which can be longer than the article and be articles themselves.
+_OTHER_TEXTS = frozenset("comment comments disqus replies reply related recommended".split())
+# Words beside a label that make it tell of the layout ("no-sidebar"), or of the article's own header ("entry-header").
+_LAYOUT = frozenset("no not with without has have hide hidden".split())
+_OWN = frozenset("entry post article story content".split())
+_HEADERS = frozenset("header masthead banner".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that an opening tag of the same group ends.
 _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
          "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
-def _apart(tag: str, attributes: str, inside: list) -> bool:
-    if tag in _APART or tag == "header" and not any(e[0] in ("article", "main") for e in inside):
-        return True
-    if tag in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
-    words = {w for m in _LABEL.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return not words.isdisjoint(_LABELS)
+# How far an element stands apart: never the article, other texts, or only by its label.
+_NEVER, _OTHER, _LABELLED = 3, 2, 1
+
 
+class Block(NamedTuple):
+    elements: tuple[int, ...]  # numbers of the open elements that are not inside a line
+    path: str
+    text: str
+    apart: tuple[tuple[int, int], ...]  # number and kind of each open element that may stand apart
+    linked: bool  # a link and no heading
 
-def blocks(page: str) -> list[tuple[tuple[int, ...], str, str]]:
-    """(numbers of the open elements, tag path, text) of each block outside menus and the like."""
-    out: list[tuple[tuple[int, ...], str, str]] = []
-    stack: list[tuple[str, int, bool]] = []  # tag, number, whether it stands apart
-    held: list[str] = []
-    where: tuple[tuple[int, ...], str] | None = None
+
+def _apart(tag: str, attributes: str, inside: list) -> int:
+    """How an element stands apart; 0 if it doesn't."""
+    owned = any(e[0] in ("article", "main") for e in inside)
+    if tag in _APART or tag == "header" and not owned:
+        return _NEVER
+    kind = _LABELLED if tag == "form" else 0
+    if tag in ("html", "body", "article", "main") or "=" not in attributes:
+        return kind
+    for m in _LABEL.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").lower().split():
+            words = set(re.split(r"[^a-z]+", name))
+            if not words.isdisjoint(_LAYOUT):
+                continue
+            if not words.isdisjoint(_OTHER_TEXTS):
+                return _OTHER
+            named = words & _LABELS
+            if named and not (named <= _HEADERS and (owned or words & _OWN)):
+                kind = _LABELLED
+    return kind
+
+
+def blocks(page: str) -> tuple[list[Block], dict[int, str]]:
+    """Each block of text, and the article and main elements by number."""
+    out: list[Block] = []
+    holders: dict[int, str] = {}
+    stack: list[tuple[str, int, tuple[tuple[int, int], ...], bool]] = []  # tag, number, what stands apart, in a link
+    held: dict[tuple, list] = {}  # parts of the open block by what stands apart: elements, path, linked, texts
     at = count = 0
 
     def text(part: str) -> None:
-        nonlocal where
-        if part and not (stack and stack[-1][2]):
-            if where is None and part.strip():
+        if not part:
+            return
+        apart = stack[-1][2] if stack else ()
+        block = held.get(apart)
+        if block is None:
+            block = held[apart] = [None, "", True, []]
+        if part.strip():
+            if block[0] is None:
                 lines = [e for e in stack if e[0] not in _INLINE]
-                where = tuple(e[1] for e in lines), "/".join(e[0] for e in lines)
-            held.append(part)
+                block[0], block[1] = tuple(e[1] for e in lines), "/".join(e[0] for e in lines)
+            block[2] = block[2] and bool(stack) and stack[-1][3]
+        block[3].append(part)
 
     def close_block() -> None:
-        nonlocal where
-        if where and (joined := _SPACE.sub(" ", references.unescape("".join(held))).strip()):
-            out.append((*where, joined))
+        for apart, (elements, path, linked, parts) in held.items():
+            if elements is not None and (joined := _SPACE.sub(" ", references.unescape("".join(parts))).strip()):
+                out.append(Block(elements, path, joined, apart, linked and path.rpartition("/")[2] not in _HEADINGS))
         held.clear()
-        where = None
 
     for m in _MARKUP.finditer(page):
         text(page[at:m.start()])
@@ -97,44 +136,98 @@ def blocks(page: str) -> list[tuple[tuple[int, ...], str, str]]:
                 if stack[i][0] not in _INLINE and stack[i][0] != "p":
                     break
             count += 1
-            stack.append((tag, count, bool(stack and stack[-1][2]) or _apart(tag, m[4], stack)))
+            above, linked = (stack[-1][2], stack[-1][3]) if stack else ((), False)
+            if not (above and above[-1][1] == _NEVER) and (kind := _apart(tag, m[4], stack)):
+                above = (*above, (count, kind))
+            if tag in ("article", "main"):
+                holders[count] = tag
+            stack.append((tag, count, above, linked or tag == "a"))
     text(page[at:])
     close_block()
-    return out
+    return out, holders
+
+
+def _content(found: list[Block], holders: dict[int, str]) -> list[bool]:
+    """Which blocks don't stand apart.
+
+    A label is not taken at its word if its element holds the main element, all articles or
+    most of the punctuated text, which is that of the main element or articles if there are any.
+    Other texts, such as comments, don't count in this, and are kept only if there is nothing else.
+    """
+    if not any(b.apart for b in found):
+        return [True] * len(found)
+    held: dict[int, int] = {}
+    articles: dict[int, set[int]] = {}
+    plain = [b for b in found if all(kind == _LABELLED for _, kind in b.apart)]
+    every = {e for b in plain for e in b.elements if e in holders}
+    whole = 0
+    for b in plain:
+        inside = every.intersection(b.elements)
+        size = len(b.text) if (inside or not every) and _PUNCTUATION.search(b.text) else 0
+        whole += size
+        for e, _ in b.apart:
+            held[e] = held.get(e, 0) + size
+            # Only those that begin inside of it; numbers grow in the order of the page.
+            articles.setdefault(e, set()).update(a for a in inside if a > e)
+    mains = {e for e in every if holders[e] == "main"}
+    covers = {e for e, size in held.items()
+              if 2 * size > whole or (mains or every) and (mains or every) <= articles[e]}
+    kept = [all(e in covers for e, _ in b.apart) for b in found]
+    if not any(kept):
+        kept = [all(kind == _OTHER or e in covers for e, kind in b.apart) for b in found]
+    return kept
+
+
+def _article(found: list[Block], kept: list[bool], holders: dict[int, str], start: tuple[int, ...]) -> int:
+    """The article's element: the one around ``start``, the numbers of the open elements down to the densest one."""
+    for e in reversed(start):
+        if e in holders:
+            return e
+    # Text that each element adds to the next one inside: what may belong to the article, and menus and the like.
+    own, around = [0] * (len(start) + 1), [0] * (len(start) + 1)
+    for b, keep in zip(found, kept):
+        shared = next((d for d, (e, s) in enumerate(zip(b.elements, start)) if e != s), min(len(b.elements), len(start)))
+        (own if keep and not b.linked else around)[shared] += len(b.text)
+    depth = len(start)
+    while depth > 1 and around[depth - 1] <= own[depth - 1]:
+        depth -= 1
+    return start[depth - 1]
 
 
 def main_text(page: str) -> str:
     """The article of one page, a line for each block; empty if the page has no text."""
-    found = blocks(page)
+    everything, holders = blocks(page)
+    kept = _content(everything, holders)
+    found = [b for b, keep in zip(everything, kept) if keep]
     if len(found) < 2:
-        return "\n".join(t for _, _, t in found)
+        return "\n".join(b.text for b in found)
     paths: dict[str, list[int]] = {}
-    for _, path, t in found:
-        entry = paths.setdefault(path, [0, 0, 0])
-        entry[0] += len(t)
-        entry[1] += len(_PUNCTUATION.findall(t))
+    for b in found:
+        entry = paths.setdefault(b.path, [0, 0, 0])
+        entry[0] += len(b.text)
+        entry[1] += len(_PUNCTUATION.findall(b.text))
         entry[2] += 1
-    length = np.array([paths[p][0] / paths[p][2] for _, p, _ in found])
-    marks = np.array([(1 + paths[p][1]) / paths[p][2] for _, p, _ in found])
+    length = np.array([paths[b.path][0] / paths[b.path][2] for b in found])
+    marks = np.array([(1 + paths[b.path][1]) / paths[b.path][2] for b in found])
     ratio = np.convolve(np.pad(np.log1p(length) * np.log1p(marks), 1, mode="edge"), [0.25, 0.5, 0.25], "valid")
     least = ratio.mean() - ratio.std()
-    chosen = {p for (_, p, _), r in zip(found, ratio.tolist()) if r >= least}
+    chosen = {b.path for b, r in zip(found, ratio.tolist()) if r >= least}
     # The smallest element with nearly all of the chosen text.
     weight: dict[int, int] = {}
-    depth: dict[int, int] = {}
-    for elements, path, t in found:
-        if path in chosen:
-            for d, e in enumerate(elements):
-                weight[e] = weight.get(e, 0) + len(t)
-                depth[e] = d
-    whole = sum(len(t) for _, p, t in found if p in chosen)
-    holders = [e for e, w in weight.items() if w >= 0.8 * whole]
-    holder = max(holders, key=depth.__getitem__) if holders else None
-    if holder is not None and sum(holder in e for e, _, _ in found) == 1:
-        # One long paragraph: its parent has the title too.
-        own = next(e for e, _, _ in found if holder in e)
-        holder = own[max(0, own.index(holder) - 1)]
-    return "\n".join(t for e, _, t in found if holder is None or holder in e)
+    above: dict[int, tuple[int, ...]] = {}
+    for b in found:
+        if b.path in chosen:
+            for d, e in enumerate(b.elements):
+                weight[e] = weight.get(e, 0) + len(b.text)
+                above.setdefault(e, b.elements[:d + 1])
+    whole = sum(len(b.text) for b in found if b.path in chosen)
+    dense = [e for e, w in weight.items() if w >= 0.8 * whole]
+    if not dense:
+        return "\n".join(b.text for b in found)
+    holder = _article(everything, kept, holders, above[max(dense, key=lambda e: len(above[e]))])
+    # Without an article element, text of the same kind can go on outside of the one found.
+    same = set() if holder in holders else {b.path for b in found if holder in b.elements and b.path in chosen and not b.linked}
+    return "\n".join(b.text for b in found if holder in b.elements or b.path in same and not b.linked)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:
