@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import FMClassifier
-from pyspark.ml.feature import HashingTF, MinMaxScaler, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, MinMaxScaler, Normalizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +52,9 @@ def train(labelled: DataFrame, text: str = "text", label: str = "label", max_row
     """Fit the machine on at most about ``max_rows`` rows that have a label of 0 or 1.
 
     Rows are drawn evenly from both labels, so that a rare one isn't lost; rows with another
-    label or none are left out. The text and its statistics are the only inputs.
+    label or none are left out. The text and its statistics are the only inputs. The model
+    also holds how much more often label 1 was drawn than label 0, by which scores are put
+    back to the true mix of labels; so they mean the same for a table of any size.
     """
     labelled = labelled.where(F.col(label).isin(0, 1)).select(F.col(text).alias("text"), F.col(label).cast("double").alias("label"))
     counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
@@ -68,7 +70,8 @@ def train(labelled: DataFrame, text: str = "text", label: str = "label", max_row
              FMClassifier(featuresCol=_HIDDEN + "features", labelCol="label", factorSize=factors, maxIter=80,
                           stepSize=0.05, regParam=1e-4, initStd=0.01, seed=seed, solver="adamW",
                           probabilityCol=_HIDDEN + "probability", predictionCol=_HIDDEN + "prediction",
-                          rawPredictionCol=_HIDDEN + "margin")]
+                          rawPredictionCol=_HIDDEN + "margin"),
+             SQLTransformer(statement=f"SELECT *, {shares[1.0] / shares[0.0]!r}D AS {_HIDDEN}drawn FROM __THIS__")]
     return Pipeline(stages=steps).fit(rows)
 
 
@@ -79,4 +82,5 @@ def score(docs: DataFrame, model: PipelineModel, text: str = "text", name: str =
     """
     scored = model.transform(features(docs, text))
     kept = [F.col(f"`{c}`") for c in docs.columns if c != name]
-    return scored.select(*kept, vector_to_array(_HIDDEN + "probability")[1].alias(name))
+    drawn = vector_to_array(_HIDDEN + "probability")
+    return scored.select(*kept, (drawn[1] / (drawn[1] + drawn[0] * F.col(_HIDDEN + "drawn"))).alias(name))
