@@ -4,7 +4,8 @@ The index holds, for the terms that tell passages apart, where each stands in th
 together with the words around it. A passage is looked up from its rarest terms: their
 posting lists, shifted by each term's place in the passage, are intersected, and what is
 left is compared with the words kept beside the posting. Frequent terms are never listed,
-so the index stays small however large the corpus grows.
+so the index stays small however large the corpus grows. Altered passages are looked up by
+short pieces, of which one is always whole, and compared word by word around it.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from tillroll.llm.storage import stored
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _TERMS = 3  # rarest terms of a passage whose lists are intersected
+_PIECE = 3  # words of a passage that are looked up together
+_EDITS = 2  # words that may be changed, added or dropped in an altered passage
 
 
 def words(text: Column) -> Column:
@@ -86,17 +89,54 @@ def exact_matches(index: DataFrame, probes: DataFrame, length: int = 10) -> Data
             .select("doc_id", "phrase_id", "phrase", "start", F.size("phrase").alias("n_words")))
 
 
-def near_matches(index: DataFrame, probes: DataFrame, slop: int) -> DataFrame:
-    """Where a passage's rarest terms all stand within ``slop`` words of their places in it.
+def near_matches(corpus: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Documents with a passage in which up to two words were changed, added or dropped: doc_id, phrase_id, phrase.
 
-    One row for each document and passage, with the first such start. It finds passages in
-    which words were changed, added or dropped.
+    A passage is looked up by separate pieces of three words, one more than the changes allowed,
+    so that one piece is always whole; then the words before and after it are compared. Passages
+    of fewer than nine words allow one change, those of fewer than six none, and are not looked up.
     """
-    shifted = index.join(probes, "term").select(
-        "doc_id", "phrase_id", "rank", "n_terms", (F.col("place") - F.col("offset")).alias("start"))
-    near = Window.partitionBy("doc_id", "phrase_id").orderBy("start").rangeBetween(0, slop)
-    return (shifted.withColumn("met", F.size(F.collect_set("rank").over(near))).where("met = n_terms")
-            .groupBy("doc_id", "phrase_id").agg(F.min("start").alias("start")))
+    def piece(w: Column, at: Column) -> Column:
+        return F.xxhash64(*[F.get(w, at + i) for i in range(_PIECE)])
+
+    edits = F.least(F.floor(F.size("phrase") / _PIECE) - 1, F.lit(_EDITS)).cast("int")
+    pieces = stored(phrases.withColumn("edits", edits).where("edits > 0")
+                    .select("*", F.explode(F.sequence(F.lit(0), F.col("edits"))).alias("offset"))
+                    .withColumn("offset", F.col("offset") * _PIECE)
+                    .withColumn("piece", piece(F.col("phrase"), F.col("offset"))), "passage-pieces")
+    known = stored(pieces.select("piece").distinct(), "known-pieces")  # small beside the pieces with their passages
+    split = corpus.select("doc_id", words(F.col("text")).alias("w"))
+    met = (split.select("doc_id", F.posexplode(F.transform("w", lambda _, i: piece(F.col("w"), i))).alias("place", "piece"))
+           .join(known, "piece", "left_semi").join(pieces, "piece"))
+
+    def letters(w: Column) -> Column:  # a letter for each word: its place in the passage, or A
+        return F.array_join(F.transform(w, lambda x: F.char(F.lit(65) + F.array_position("phrase", x))), "")
+
+    n = F.size("phrase")
+    before, after = F.col("offset"), n - F.col("offset") - _PIECE
+    first = F.greatest(F.col("place") - before - _EDITS, F.lit(0))
+    around = (stored(met, "pieces-met").join(split, "doc_id").select(
+        "doc_id", "phrase_id", "phrase", "edits", before.alias("before"), after.alias("after"),
+        letters(F.slice("phrase", F.lit(1), before)).alias("left"),
+        letters(F.slice("phrase", before + _PIECE + 1, after)).alias("right"),
+        letters(F.slice("w", first + 1, F.col("place") - first)).alias("text_left"),
+        letters(F.slice("w", F.col("place") + _PIECE + 1, after + _EDITS)).alias("text_right")))
+    shifts = range(-_EDITS, _EDITS + 1)
+    changed = (F.least(*[F.levenshtein("left", F.right("text_left", F.col("before") + i)) for i in shifts])
+               + F.least(*[F.levenshtein("right", F.left("text_right", F.col("after") + i)) for i in shifts]))
+    return around.where(changed <= F.col("edits")).select("doc_id", "phrase_id", "phrase").distinct()
+
+
+def _items(matches: DataFrame, holders: DataFrame) -> DataFrame:
+    """The items whose passages each document holds, sorted as strings: doc_id, item_ids."""
+    return (matches.select("doc_id", "phrase_id", "phrase").distinct().join(holders, ["phrase_id", "phrase"])
+            .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")))
+
+
+def find_near_passages(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
+    """For each document with a benchmark passage, be it slightly altered: doc_id, item_ids."""
+    phrases, holders = passages(items.select("item_id", "text"), length)
+    return _items(near_matches(docs.select("doc_id", "text"), phrases), holders)
 
 
 def find_passages(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
@@ -115,11 +155,10 @@ def find_passages(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFr
              .withColumn("reached", F.coalesce(F.max("end").over(earlier), F.lit(0))))
     hit = spans.groupBy("doc_id").agg(
         F.sum(F.greatest(F.col("end") - F.greatest("start", "reached"), F.lit(0))).cast("long").alias("n_hit"))
-    found = (matches.select("doc_id", "phrase_id", "phrase").distinct().join(holders, ["phrase_id", "phrase"])
-             .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")))
-    return hit.join(found, "doc_id")
+    return hit.join(_items(matches, holders), "doc_id")
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
-    """Documents that hold no benchmark passage."""
-    return docs.join(find_passages(docs, items, length).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark passage, neither exactly nor slightly altered."""
+    held = find_passages(docs, items, length).select("doc_id").union(find_near_passages(docs, items, length).select("doc_id"))
+    return docs.join(held, "doc_id", "left_anti").select(docs.columns)

@@ -70,15 +70,22 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document repeats passages of the benchmark, and of which items."""
+    """How much of each document repeats passages of the benchmark, and of which items.
+
+    ``n_near_items`` counts further items, of which it holds only slightly altered passages.
+    """
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    found = decontaminate.find_passages(docs, table(spark, folder, "benchmark"))
+    items = table(spark, folder, "benchmark")
+    found = decontaminate.find_passages(docs, items)
+    near = decontaminate.find_near_passages(docs, items).withColumnRenamed("item_ids", "near_ids")
     n_words = F.size(decontaminate.words(F.coalesce("text", F.lit(""))))
     ids = F.coalesce("item_ids", F.array().cast("array<string>"))
-    return docs.select("doc_id", n_words.cast("long").alias("n_words")).join(found, "doc_id", "left").select(
+    return docs.select("doc_id", n_words.cast("long").alias("n_words")).join(found, "doc_id", "left").join(
+        near, "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.size(ids).cast("long").alias("n_items"), F.sha2(F.concat_ws(",", ids), 256).alias("items_sha256"),
-        (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"))
+        (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"),
+        F.coalesce(F.size(F.array_except("near_ids", ids)), F.lit(0)).cast("long").alias("n_near_items"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
