@@ -145,7 +145,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, orderings: int
     asked = stored(own.withColumnRenamed("vec_id", "query_id").join(distinct.select("vector", "vec_id"), "vector")
                    .select("query_id", "vec_id"), "asked-vectors")
     placed = stored(_placed(distinct.select("vec_id", "vector"), orderings, dims), "curve-orderings")
-    shares = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
+    # A range holds enough vectors for a whole answer; a table too small for two is one range.
+    ranges = max(1, min(ranges, distinct.count() // (k + 1)))
+    shares = F.array(*[F.lit(i / ranges) for i in range(1, ranges)] or [F.lit(1.0)])
     cuts = placed.groupBy("ordering").agg(F.percentile_approx("place", shares, 10_000).alias("cuts"),
                                           F.ceil(F.count("*") / ranges / block).cast("int").alias("blocks"))
     # One row for each ordering, whatever the number of vectors.
