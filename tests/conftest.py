@@ -10,10 +10,10 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from tillroll.model import TABLES
+from tillroll.model import TABLES, TIMED_TABLES
 from tillroll.session import build_session
 
-FEED_TABLES = list(TABLES)
+FEED_TABLES = [*TABLES, *TIMED_TABLES]
 
 
 def data_root() -> str:

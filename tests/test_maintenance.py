@@ -9,7 +9,7 @@ from tests.conftest import assert_matches_sql, assert_same_rows
 from tillroll import jobs
 from tillroll.operators import deletes, maintenance
 from tillroll.session import fresh_dir
-from tillroll.sources import store, writers
+from tillroll.sources import tables, writers
 from tillroll.sources.feeds import read_feed
 
 CASES = [
@@ -47,17 +47,24 @@ def test_upsert_ignores_repeats_and_order(spark, sf001):
     assert once.exceptAll(again).count() == 0 and again.exceptAll(once).count() == 0
 
 
-def test_store_hides_uncommitted_versions(spark):
-    root = fresh_dir(spark, "store-test")
+def test_failed_write_changes_no_table(spark):
+    database = tables.new_database(spark, "store-test")
     first = spark.range(3).withColumnRenamed("id", "order_id")
-    store.publish(spark, root, {"orders": first, "order_items": first})
-    # A later change whose second table fails: the first version must stay current.
+    tables.save_tables(spark, database, {"orders": first, "order_items": first})
+    # A later change whose second table fails: both tables stay as they were.
     bad = spark.range(2).select(F.raise_error(F.lit("boom")).alias("order_id"))
     with pytest.raises(Exception):
-        store.publish(spark, root, {"orders": spark.range(9).withColumnRenamed("id", "order_id"),
-                                    "order_items": bad})
-    assert store.read_table(spark, root, "orders").count() == 3
-    assert store.read_table(spark, root, "order_items").count() == 3
+        tables.save_tables(spark, database, {"orders": spark.range(9).withColumnRenamed("id", "order_id"),
+                                             "order_items": bad})
+    assert spark.table(f"{database}.orders").count() == 3
+    assert spark.table(f"{database}.order_items").count() == 3
+
+
+def test_table_is_replaced_by_rows_read_from_it(spark):
+    database = tables.new_database(spark, "replace-test")
+    tables.save_tables(spark, database, {"t": spark.range(5)})
+    tables.save_tables(spark, database, {"t": spark.table(f"{database}.t").where("id > 2")})
+    assert sorted(r[0] for r in spark.table(f"{database}.t").collect()) == [3, 4]
 
 
 def test_clustered_tables_share_buckets(spark, sf001):

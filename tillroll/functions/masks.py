@@ -52,18 +52,34 @@ def mask_phone(phone: Column | str) -> Column:
             .otherwise(F.concat(F.repeat(F.lit("*"), n - 4), F.substring(digits, -4, 4))))
 
 
-def email_suffixed(masked: Column | str, number: Column | str) -> Column:
-    """Insert '+' and ``998 + number`` before the first '@' (or append it without one)."""
-    m, n = _col(masked), _col(number)
-    tag = F.concat(F.lit("+"), (F.lit(998) + n).cast("string"))
+def email_numbered(masked: Column | str, number: Column | str) -> Column:
+    """Insert '+' and a number before the first '@' (or append them without one)."""
+    m = _col(masked)
+    tag = F.concat(F.lit("+"), _col(number).cast("string"))
     at = F.instr(m, "@")
     return F.when(at > 0, F.concat(F.substring(m, 1, at - 1), tag, F.substring(m, at, 1 << 30))
                   ).otherwise(F.concat(m, tag))
 
 
-def phone_suffixed(masked: Column | str, number: Column | str) -> Column:
-    """Append ``998 + number`` to a masked phone."""
-    return F.concat(_col(masked), (F.lit(998) + _col(number)).cast("string"))
+def phone_numbered(masked: Column | str, number: Column | str) -> Column:
+    """Append a number from 1000 up to a masked phone; different numbers give different phones.
+
+    A phone of stars alone could be read as one that ends in four digits and a shorter
+    number. No number starts with 0, so a 0 after the fourth digit rules that out.
+    """
+    m, n = _col(masked), _col(number).cast("string")
+    clear = F.concat(F.substring(n, 1, 4), F.lit("0"), F.substring(n, 5, 20))
+    return F.concat(m, F.when(m.rlike(r"\p{Nd}$") | (F.length(n) < 8), n).otherwise(clear))
+
+
+def email_suffixed(masked: Column | str, holder: Column | str) -> Column:
+    """The masked email of the second, third, ... holder, numbered from 1000 up."""
+    return email_numbered(masked, F.lit(998) + _col(holder))
+
+
+def phone_suffixed(masked: Column | str, holder: Column | str) -> Column:
+    """Append ``998 + holder`` to a masked phone."""
+    return F.concat(_col(masked), (F.lit(998) + _col(holder)).cast("string"))
 
 
 def email_outcome(email: Column | str) -> Column:

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.model import ORDER_HEADERS
-from tillroll.operators import (baskets, customers, deletes, feed_quality, identity, integrity, inventory,
-                                maintenance, masking, models, sales, sketches, stores)
+from tillroll.operators import (baskets, customers, deletes, feed_quality, history, identity, integrity, inventory,
+                                lines, maintenance, masking, models, sales, sketches, stores)
 from tillroll.operators import items as item_reports
 from tillroll.operators.orders import current_orders, distinct_lines
-from tillroll.plans import append, load
+from tillroll.plans import append, deletion, load
 from tillroll.session import fresh_dir
-from tillroll.sources import catalog, store, writers
+from tillroll.sources import catalog, tables, writers
 from tillroll.sources.feeds import read_all_feeds, read_feed, read_feeds_report
 
 
@@ -307,14 +307,20 @@ def read_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feeds_report(spark, data_dir)
 
 
-# ---- maintenance, deletes and layouts (each writes a fresh store) ------------------
+# ---- maintenance, deletes and layouts (each writes new tables) ---------------------
+
+def _stored(spark: SparkSession, label: str, **frames: DataFrame) -> str:
+    """Save the frames as tables of a new database; returns its name."""
+    database = tables.new_database(spark, label)
+    tables.save_tables(spark, database, frames)
+    return database
+
 
 def backfill_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain stored order totals; publishes the orders table and returns old and new totals."""
+    """Maintain stored order totals; stores the orders table and returns old and new totals."""
     h, i = _feeds(spark, data_dir, "order_headers", "order_items")
     result = maintenance.backfill_order_totals(h, i)
-    root = fresh_dir(spark, "backfill")
-    store.publish(spark, root, {"orders": result.drop("old_total", "ingested_at")})
+    _stored(spark, "backfill", orders=result.drop("old_total", "ingested_at"))
     return result.select("order_id", "old_total", "total_amount")
 
 
@@ -327,52 +333,54 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the header feed into an orders table and return the table."""
     (h,) = _feeds(spark, data_dir, "order_headers")
-    root = fresh_dir(spark, "orders-store")
-    existing = store.read_table(spark, root, "orders")
-    store.publish(spark, root, {"orders": maintenance.upsert_latest(existing, h)})
-    return store.read_table(spark, root, "orders")
+    return spark.table(_stored(spark, "orders", orders=maintenance.upsert_latest(None, h)) + ".orders")
 
 
 def ingest_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the line feed: good lines to order_items, others to a quarantine with a reason."""
     i, h, m = _feeds(spark, data_dir, "order_items", "order_headers", "menu_items")
-    root = fresh_dir(spark, "lines-store")
-    screened = maintenance.screen_lines(i, h, m).checkpoint(eager=True)
-    store.publish(spark, root, {
-        "order_items": screened.filter(F.col("reason").isNull()).drop("reason"),
-        "order_items_quarantine": screened.filter(F.col("reason").isNotNull())})
-    good = store.read_table(spark, root, "order_items").withColumn(
-        "reason", F.lit(None).cast("string"))
-    return good.unionByName(store.read_table(spark, root, "order_items_quarantine"))
+    screened = tables.written(maintenance.screen_lines(i, h, m), "screened-lines")
+    database = _stored(spark, "lines", order_items=screened.filter(F.col("reason").isNull()).drop("reason"),
+                       order_items_quarantine=screened.filter(F.col("reason").isNotNull()))
+    good = spark.table(f"{database}.order_items").withColumn("reason", F.lit(None).cast("string"))
+    return good.unionByName(spark.table(f"{database}.order_items_quarantine"))
 
 
 def append_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and lines that reached the feeds from July 2025 on, appended to the stored earlier ones."""
     orders, lines = append.batched_orders(*_feeds(spark, data_dir, "order_headers", "order_items"), "2025-07-01")
-    root = fresh_dir(spark, "appended-orders")
+    database = tables.new_database(spark, "appended-orders")
     for batch in (1, 2):
-        append.append_batch(spark, root, orders.filter(F.col("batch") == batch), lines.filter(F.col("batch") == batch))
-    return store.read_table(spark, root, "order_items").select(
+        append.append_orders(spark, database, orders.filter(F.col("batch") == batch),
+                             lines.filter(F.col("batch") == batch))
+    return tables.stored_rows(spark, database, "order_items").select(
         "order_item_id", "line_key", "order_id", "order_key", "batch")
 
 
+def append_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who signed up from 2025 on, appended to the stored earlier ones, sent twice."""
+    (c,) = _feeds(spark, data_dir, "customers")
+    late = F.coalesce(F.col("created_at") >= F.lit("2025-01-01").cast("timestamp_ntz"), F.lit(False))
+    database = tables.new_database(spark, "appended-customers")
+    for batch, rows in ((1, c.filter(~late)), (2, c.filter(late)), (2, c.filter(late))):
+        append.append_customers(spark, database, rows.withColumn("batch", F.lit(batch)))
+    return tables.stored_rows(spark, database, "customers").drop("contact_number")
+
+
 def merge_order_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge headers ingested from 2025-07-01 into the orders loaded before; counts."""
     (h,) = _feeds(spark, data_dir, "order_headers")
     merged, counts = maintenance.merge_order_batch(h, "2025-07-01 00:00:00")
-    root = fresh_dir(spark, "merge")
-    store.publish(spark, root, {"orders": merged})
+    _stored(spark, "merge", orders=merged)
     return counts
 
 
 def delete_orders_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purge cancelled orders with their lines in one committed change; remaining lines."""
+    """Purge cancelled orders with their lines; remaining lines."""
     h, i = _feeds(spark, data_dir, "order_headers", "order_items")
     gone = deletes.cancelled_order_ids(h)
     orders, lines = deletes.delete_orders_cascade(h, i, gone)
-    root = fresh_dir(spark, "purge")
-    store.publish(spark, root, {"orders": orders, "order_items": lines})
-    return store.read_table(spark, root, "order_items")
+    return spark.table(_stored(spark, "purge", orders=orders, order_items=lines) + ".order_items")
 
 
 def delete_customers_set_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,9 +388,8 @@ def delete_customers_set_null(spark: SparkSession, data_dir: str) -> DataFrame:
     c, h = _feeds(spark, data_dir, "customers", "order_headers")
     erased = deletes.customers_created_before(c, "2023-07-01 00:00:00")
     kept, orders = deletes.delete_customers_set_null(c, h, erased)
-    root = fresh_dir(spark, "erase")
-    store.publish(spark, root, {"customers": masking.mask_customers(kept), "orders": orders})
-    return store.read_table(spark, root, "orders").select("order_id", "customer_id")
+    database = _stored(spark, "erase", customers=masking.mask_customers(kept), orders=orders)
+    return spark.table(f"{database}.orders").select("order_id", "customer_id")
 
 
 def deletion_guard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,11 +403,44 @@ def delete_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retire items unsold since 2025-07-01 unless still referenced; outcome per item."""
     m, r, i = _feeds(spark, data_dir, "menu_items", "item_ingredients", "order_items")
     outcomes, menu_after, recipes_after = deletes.retire_menu_items(m, r, i, "2025-07-01 00:00:00")
-    root = fresh_dir(spark, "retire")
-    store.publish(spark, root, {"menu_items": menu_after, "item_ingredients": recipes_after})
+    _stored(spark, "retire", menu_items=menu_after, item_ingredients=recipes_after)
     return outcomes
 
 
+# Deletion requests in the order in which they are applied: (stored table, condition).
+DELETIONS = [
+    ("customers", "created_at < timestamp_ntz'2024-01-01'"),
+    ("orders", "order_timestamp < timestamp_ntz'2025-07-01'"),
+    ("menu_items", "NOT EXISTS (SELECT 1 FROM {database}.order_items i WHERE i.item_id = menu_items.item_id)"),
+    ("ingredients", "stock_quantity IS NULL"),
+    ("menu_items", "category = 'Pizza'"),
+    ("stores", "opened_at < timestamp_ntz'2020-01-01'"),
+]
+
+
+def delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the deletion requests to the stored tables, one after another; what became of each."""
+    database = _stored(spark, "deletions", **load.prepare_dataset(read_all_feeds(spark, data_dir)))
+    done = []
+    for n, (table, condition) in enumerate(DELETIONS, 1):
+        r = deletion.delete_rows(spark, database, table, condition.format(database=database))
+        done.append((n, table, r.selected, r.refused, r.removed_children, r.cleared))
+    return spark.createDataFrame(done, "request int, table_name string, selected_rows bigint, refused boolean, "
+                                       "removed_children bigint, cleared_orders bigint")
+
+
+def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one record for each person, and all orders under it; persons with their orders counted."""
+    c, h = _feeds(spark, data_dir, "customers", "order_headers")
+    persons = tables.written(identity.merged_customers(c), "persons")
+    database = _stored(spark, "merged-customers", customers=identity.merge_duplicate_customers(c, persons),
+                       orders=identity.reassigned_orders(h, persons))
+    counts = spark.table(f"{database}.orders").groupBy("customer_id").agg(F.count("*").alias("orders"))
+    return spark.table(f"{database}.customers").join(counts, "customer_id", "left").select(
+        "customer_id", "first_name", "last_name", "merged_records", "created_at",
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"))
+
+
 def clustered_write(spark: SparkSession, data_dir: str, lines_per_bucket: int = 5_000_000) -> DataFrame:
     """Orders and lines bucketed and sorted by order_id; the lines table read back.
 
@@ -426,6 +466,37 @@ def write_orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders")))
 
 
+# ---- order lines and order history -------------------------------------------------
+
+def sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat table of all lines sold, stored for reporting tools."""
+    h, i, s, z, m = _feeds(spark, data_dir, "order_headers", "order_items", "stores", "store_utc_offsets", "menu_items")
+    return spark.table(_stored(spark, "reports", sales=lines.sales_extract(h, i, s, z, m)) + ".sales")
+
+
+def margin_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue less ingredient cost per menu item and per store."""
+    return lines.margin_report(*_feeds(spark, data_dir, "order_headers", "order_items", "item_ingredients",
+                                       "ingredient_costs"))
+
+
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each order with the period in which it was current."""
+    return history.order_history(*_feeds(spark, data_dir, "order_headers"))
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales per store as known at the month's close, and as known now."""
+    return history.month_close_restatement(*_feeds(spark, data_dir, "order_headers", "order_items"))
+
+
+def customer_data_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested record for each customer with all that is held about them, written as files."""
+    records = customers.customer_records(*_feeds(spark, data_dir, "customers", "order_headers", "order_items",
+                                                 "stores", "menu_items"))
+    return tables.written(records, "customer-records")
+
+
 # ---- loads -------------------------------------------------------------------------
 
 def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -435,37 +506,37 @@ def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-or-nothing load of the seven feeds into a fresh store."""
-    return load.load_dataset(spark, data_dir, fresh_dir(spark, "order-store"))
+    return load.load_dataset(spark, data_dir, tables.new_database(spark, "order-store"))
 
 
 def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the order store, reset it, and fill it again: rows of each table at every step."""
-    root = fresh_dir(spark, "reset")
-    database = "order_store_" + root.rsplit("-", 1)[-1]
-    _, staged = store.stage(spark, f"{root}/staging", load.prepare_dataset(read_all_feeds(spark, data_dir)))
+    database = tables.new_database(spark, "reset")
+    location = spark.catalog.getDatabase(database).locationUri
+    prepared = {name: tables.written(df, f"prepared-{name}")
+                for name, df in load.prepare_dataset(read_all_feeds(spark, data_dir)).items()}
 
     def fill() -> None:
-        for name, path in staged.items():
-            columns = spark.table(f"{database}.{name}").columns
-            spark.read.parquet(path).select(columns).write.insertInto(f"{database}.{name}")
+        for name, df in prepared.items():
+            df.select(spark.table(f"{database}.{name}").columns).write.insertInto(f"{database}.{name}")
 
     def rows() -> dict[str, int]:
-        return {name: spark.table(f"{database}.{name}").count() for name in staged}
+        return {name: spark.table(f"{database}.{name}").count() for name in prepared}
 
-    catalog.reset_tables(spark, database, f"{root}/tables")
+    catalog.reset_tables(spark, database, location)
     fill()
     before = rows()
-    catalog.reset_tables(spark, database, f"{root}/tables")
+    catalog.reset_tables(spark, database, location)
     after = rows()
     fill()
     reloaded = rows()
-    return spark.createDataFrame([(t, before[t], after[t], reloaded[t]) for t in staged],
+    return spark.createDataFrame([(t, before[t], after[t], reloaded[t]) for t in prepared],
                                  "table_name string, rows_before bigint, rows_after bigint, rows_reloaded bigint")
 
 
 def load_dataset_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load passing rows into a fresh store and return the quarantine of failing ones."""
-    return load.load_dataset_quarantine(spark, data_dir, fresh_dir(spark, "order-store"))
+    return load.load_dataset_quarantine(spark, data_dir, tables.new_database(spark, "order-store"))
 
 
 # ---- sketches and anomalies --------------------------------------------------------

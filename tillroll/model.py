@@ -174,13 +174,28 @@ TABLES: dict[str, TableSpec] = {
                         ORDER_HEADERS, ORDER_ITEMS)
 }
 
+# Master data with validity times, read by reports but not loaded into the order store.
+INGREDIENT_COSTS = TableSpec(
+    name="ingredient_costs", target="ingredient_costs",
+    columns=(Column("ingredient_id", ID), Column("valid_from", TS), Column("unit_cost", T.DecimalType(10, 4))),
+    key=("ingredient_id", "valid_from"),
+)
+
+STORE_UTC_OFFSETS = TableSpec(
+    name="store_utc_offsets", target="store_utc_offsets",
+    columns=(Column("store_id", ID), Column("valid_from", TS), Column("utc_offset_minutes", T.IntegerType())),
+    key=("store_id", "valid_from"),
+)
+
+TIMED_TABLES: dict[str, TableSpec] = {t.name: t for t in (INGREDIENT_COSTS, STORE_UTC_OFFSETS)}
+
 FEEDS = tuple(TABLES)
 
 
 def spec(name: str) -> TableSpec:
     """Look a table up by feed name or by target name (``orders``)."""
-    if name in TABLES:
-        return TABLES[name]
+    if name in TABLES or name in TIMED_TABLES:
+        return TABLES.get(name) or TIMED_TABLES[name]
     for t in TABLES.values():
         if t.target == name:
             return t

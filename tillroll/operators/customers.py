@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.model import AS_OF
+from tillroll.operators.masking import mask_customers
 from tillroll.operators.orders import (
-    ORDER_VALUES_CTES, current_orders, known_store_orders, money, order_values,
+    ORDER_VALUES_CTES, current_orders, distinct_lines, known_store_orders, money, order_values,
     registered_orders)
 from tillroll.operators.ranking import count_smaller, gap_sessions
 from tillroll.session import work_dir
@@ -228,3 +229,25 @@ SELECT * FROM (
   FROM spent) WHERE rank <= 3
 ORDER BY store_id, rank
 """
+
+
+def customer_records(customers: DataFrame, headers: DataFrame, items: DataFrame, stores: DataFrame,
+                     menu: DataFrame) -> DataFrame:
+    """All that is held about each customer: masked contacts, orders by time, and their lines.
+
+    Orders and lines are listed as stored, whatever their quantities and prices. Guests'
+    orders and those of unknown customers leave before anything is gathered by customer.
+    """
+    line = F.struct("order_item_id", "item_name", "quantity", F.col("price_at_time_of_order").alias("price"))
+    names = menu.select("item_id", F.col("name").alias("item_name"))
+    orders = registered_orders(current_orders(headers), customers)
+    lines = (distinct_lines(items).join(orders.select("order_id"), "order_id", "left_semi").join(names, "item_id", "left")
+             .groupBy("order_id").agg(F.sort_array(F.collect_list(line)).alias("lines")))
+    described = (orders.join(stores.select("store_id", "city"), "store_id", "left").join(lines, "order_id", "left")
+                 .withColumn("lines", F.coalesce("lines", F.array().cast(lines.schema["lines"].dataType))))
+    told = ["order_id", "order_timestamp", "status", "city", "lines"]
+    by_time = F.sort_array(F.collect_list(F.struct("order_timestamp", "order_id", F.struct(*told).alias("order"))))
+    gathered = described.groupBy("customer_id").agg(F.transform(by_time, lambda o: o["order"]).alias("orders"))
+    return mask_customers(customers).join(gathered, "customer_id", "left").select(
+        "customer_id", "first_name", "last_name", "email", "phone_number", "created_at",
+        F.coalesce("orders", F.array().cast(gathered.schema["orders"].dataType)).alias("orders"))

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import masks
 from tillroll.operators.components import connected_components
-from tillroll.operators.orders import distinct_customers
+from tillroll.operators.masking import mask_customers
+from tillroll.operators.orders import current_orders, distinct_customers
 
 
 def contact_keys(customers: DataFrame) -> DataFrame:
@@ -62,6 +63,37 @@ def customer_identity_groups(customers: DataFrame) -> DataFrame:
         F.col("node").alias("customer_id"), F.col("component").alias("group_id"), "group_size")
 
 
+def merged_customers(customers: DataFrame) -> DataFrame:
+    """Each customer_id with ``person``, the smallest id among the records of the same person."""
+    groups = customer_identity_groups(customers).select("customer_id", "group_id")
+    return customers.select("customer_id").distinct().join(groups, "customer_id", "left").select(
+        "customer_id", F.coalesce("group_id", "customer_id").alias("person"))
+
+
+def merge_duplicate_customers(customers: DataFrame, persons: DataFrame) -> DataFrame:
+    """One masked record a person: the one with the smallest id, and how many records it stands for.
+
+    It was created when the first of them was. ``persons`` comes from :func:`merged_customers`.
+    """
+    once = distinct_customers(customers)
+    merged = once.select("customer_id", "created_at").join(persons, "customer_id").groupBy("person").agg(
+        F.count("*").alias("merged_records"), F.min("created_at").alias("created_at"))
+    kept = mask_customers(once.join(merged.select(F.col("person").alias("customer_id")), "customer_id", "left_semi"))
+    return kept.drop("created_at").join(merged.withColumnRenamed("person", "customer_id"), "customer_id")
+
+
+def reassigned_orders(headers: DataFrame, persons: DataFrame) -> DataFrame:
+    """Current orders, those of merged records under the person's customer_id.
+
+    Only ids that change are joined; guest orders and unknown ids stay as they are.
+    """
+    moved = persons.where("person <> customer_id")
+    orders = current_orders(headers)
+    moves = orders.where(F.col("customer_id").isNotNull()).join(moved, "customer_id").select("order_id", "person")
+    return orders.join(moves, "order_id", "left").withColumn(
+        "customer_id", F.coalesce("person", "customer_id")).select(*headers.columns)
+
+
 DUPLICATE_CUSTOMERS_SQL = """
 WITH c AS (SELECT DISTINCT ON (customer_id) * FROM customers ORDER BY customer_id),
 k AS (

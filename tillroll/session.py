@@ -8,7 +8,6 @@ execution with partition coalescing and skew-join splitting, a UTC session zone
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -63,11 +62,8 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused folder under the work folder for one run of a job."""
+    """The path of a new folder under the work folder for one run of a job; Spark makes it."""
     base = work_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
-    path = f"{base}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=False)
-    return path
+    return f"{base}/{label}-{uuid.uuid4().hex[:12]}"

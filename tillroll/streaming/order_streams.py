@@ -54,22 +54,31 @@ def _instant(col: str) -> F.Column:
     return F.col(col).cast("timestamp")
 
 
-def _run_after_state_step(spark: SparkSession, writer, checkpoint: str,
-                          continuous: bool = False):
-    """Start a query whose first_arrivals step feeds a watermarked aggregation.
+def run_query(writer, checkpoint: str, continuous: bool = False, settings: dict[str, str] | None = None):
+    """Start a query on its checkpoint; unless ``continuous``, wait until it has read what has landed.
 
-    Rows leaving first_arrivals are never older than the watermark of the step
-    after it (they are current arrivals, or passed an on-time filter in their own
-    batch); Spark cannot prove that for a state step, so its check is switched off
-    while the query starts. The query keeps a copy of the settings it started with.
+    ``settings`` of the session hold while the query starts; it keeps a copy of them.
     """
-    key = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled"
-    previous = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
+    spark = SparkSession.active()
+    before = {key: spark.conf.get(key) for key in settings or {}}
+    for key, value in (settings or {}).items():
+        spark.conf.set(key, value)
     try:
         return _run(writer, checkpoint, continuous)
     finally:
-        spark.conf.set(key, previous)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def _run_after_state_step(writer, checkpoint: str, continuous: bool = False):
+    """Start a query whose first_arrivals step feeds a watermarked aggregation.
+
+    Rows leaving first_arrivals are never older than the watermark of the step
+    after it (they are current arrivals, or passed an on-time filter in their own
+    batch); Spark cannot prove that for a state step, so its check is switched off.
+    """
+    return run_query(writer, checkpoint, continuous,
+                     {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"})
 
 
 def _run(writer, checkpoint: str, continuous: bool = False):
@@ -167,8 +176,7 @@ def store_revenue(headers: DataFrame, items: DataFrame, out: str, checkpoint: st
         (batch.groupBy("store_id")
          .agg(F.count(F.lit(1)).alias("lines"), F.sum(paid_amount()).alias("revenue"))
          .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id:012d}"))
-    return _run_after_state_step(headers.sparkSession, joined.writeStream.foreachBatch(write),
-                                 checkpoint, continuous)
+    return _run_after_state_step(joined.writeStream.foreachBatch(write), checkpoint, continuous)
 
 
 def store_revenue_table(spark: SparkSession, out: str) -> DataFrame:
@@ -230,12 +238,11 @@ def hourly_orders(headers: DataFrame, out: str, late_out: str, checkpoint: str,
     Late first arrivals go to the side output at ``late_out``.
     """
     counts, late = windowed_counts(headers, HOUR, HOUR, 2 * HOUR, [])
-    spark = headers.sparkSession
     q1 = _run_after_state_step(
-        spark, counts.writeStream.format("parquet").option("path", out).outputMode("append"),
+        counts.writeStream.format("parquet").option("path", out).outputMode("append"),
         f"{checkpoint}/counts", continuous)
     q2 = _run_after_state_step(
-        spark, late.writeStream.format("parquet").option("path", late_out).outputMode("append"),
+        late.writeStream.format("parquet").option("path", late_out).outputMode("append"),
         f"{checkpoint}/late", continuous)
     return q1, q2
 
@@ -245,7 +252,6 @@ def sliding_store_counts(headers: DataFrame, out: str, checkpoint: str,
     """Per store, order counts in one-hour windows sliding every 15 minutes."""
     counts, _ = windowed_counts(headers, HOUR, HOUR // 4, 2 * HOUR, ["store_id"])
     return _run_after_state_step(
-        headers.sparkSession,
         counts.writeStream.format("parquet").option("path", out).outputMode("append"),
         checkpoint, continuous)
 
@@ -322,6 +328,5 @@ def customer_sessions(headers: DataFrame, out: str, checkpoint: str, gap_minutes
                 .select("customer_id", F.col("s").cast("timestamp_ntz").alias("session_start"),
                         F.col("e").cast("timestamp_ntz").alias("session_end"), "orders"))
     return _run_after_state_step(
-        headers.sparkSession,
         sessions.writeStream.format("parquet").option("path", out).outputMode("append"),
         checkpoint, continuous)
