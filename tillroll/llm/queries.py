@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, decontaminate, main_text, near_dedup, neighbours, quality, repeats, secrets, token_counts, warc
+from tillroll.llm import bpe, decontaminate, main_text, near_dedup, neighbours, quality, repeats, secrets, token_counts, token_store, warc
 from tillroll.llm.storage import table
+from tillroll.session import fresh_dir
 
 
 def tokenizer_file(name: str) -> str:
@@ -107,3 +108,12 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cut.select("doc_id", (F.octet_length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of each document's tokens, as read back from compressed shards."""
+    path = fresh_dir(spark, "token-shards")
+    token_store.write_tokens(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), path, end_token=2)
+    return token_store.read_tokens(spark, path).select(
+        "doc_id", "start", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"))
