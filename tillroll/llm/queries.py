@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, decontaminate, main_text, near_dedup, neighbours, quality, repeats, secrets, token_counts, token_store, warc
+from tillroll.llm import bpe, decontaminate, divergence, main_text, near_dedup, neighbours, quality, repeats, secrets, token_counts, token_store, warc
 from tillroll.llm.storage import table
 from tillroll.session import fresh_dir
 
@@ -117,3 +117,8 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return token_store.read_tokens(spark, path).select(
         "doc_id", "start", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("token_ids").alias("ids_crc32"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that each overuses."""
+    return divergence.source_divergence(table(spark, folder, "documents"))

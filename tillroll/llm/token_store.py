@@ -67,7 +67,7 @@ class WaveletMatrix:
         """Ones among the first ``i`` bits of a plane: a stored count and at most one block."""
         plane = self.planes[level]
         if self._counts[level] is None:
-            blocks = np.add.reduceat(np.bitwise_count(plane).astype(np.int64), np.arange(0, max(self.width, 1), _BLOCK))
+            blocks = np.add.reduceat(np.bitwise_count(plane).astype(np.int64), np.arange(0, self.width, _BLOCK))
             self._counts[level] = np.concatenate([[0], np.cumsum(blocks)])
         byte, bit = divmod(i, 8)
         start = byte // _BLOCK * _BLOCK
