@@ -3,11 +3,15 @@
 Rolling-hash triggers cut every text into phrases: the trigger of a position is the least
 hash among the next few, so equal text is cut alike wherever it stands. All suffixes that
 begin in one phrase share one dictionary entry, the phrase with what follows it, and are
-told apart only by their offset in it. Entries are counted instead of positions, which makes
-highly repetitive text cheap: suffixes of an entry that occurs twice tie with each other to
-the full depth. Only where entries begin alike and then differ are their suffixes compared
-one by one. Ties to ``length`` bytes are all that removal needs of the corpus order, so
-suffixes are grouped by their first ``length`` bytes and never sorted further.
+told apart only by their offset in it. The parse, which entries occur where, is counted instead of
+positions, which makes highly repetitive text cheap: suffixes of an entry that occurs twice tie
+with each other to the full depth.
+
+Different entries can still share suffixes. They do so only with entries of the same core, the part
+that every suffix of an entry holds, so the dictionary is dealt out by core. Each task builds the suffix
+array of its part, and neighbours in it with a common prefix of ``length`` bytes tie. Ties to that depth
+are all that removal needs of the corpus order. A core with very many entries, such as a common
+phrase in ever new surroundings, would load one task; its suffixes are spread by their hashes instead.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from tillroll.llm.storage import stored
 
 _TRIGGER = 8  # bytes that a trigger's hash covers
 _BLOCK = 1 << 20  # bytes of a text parsed at a time
+_MOST_ENTRIES = 2048  # entries of a core whose suffixes one task sorts
 _ENTRY = "core long, entry long, doc_id long, start int, n int, copies int"
 
 
@@ -84,6 +89,61 @@ def _entries(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, _ENTRY)
 
 
+def _tied_suffixes(letters: np.ndarray, first: np.ndarray, length: int) -> np.ndarray:
+    """Which of the suffixes beginning at ``first`` share their first ``length`` bytes with another one.
+
+    The suffixes are sorted by those bytes; in that order, equal ones are neighbours.
+    """
+    heads = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(letters, length)[first]).view(f"V{length}").ravel()
+    order = np.argsort(heads)
+    same = heads[order[1:]] == heads[order[:-1]]
+    tied = np.zeros(len(first), bool)
+    tied[order[1:][same]] = tied[order[:-1][same]] = True
+    return tied
+
+
+def _tied_in_dictionary(docs: DataFrame, open_entries: DataFrame, length: int) -> DataFrame:
+    """Runs of starts (doc_id, start, n) in entries not ``sure`` that tie with another entry of the core."""
+    wanted = open_entries.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "core", "sure")).alias("entries"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(e["core"], doc, e["start"], e["n"], e["sure"], data[e["start"]:e["start"] + e["n"] - 1 + length])
+                    for doc, text, entries in zip(*(c.to_pylist() for c in batch.columns)) for data in (text.encode(),) for e in entries]
+            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
+                                             names=["core", "doc_id", "start", "n", "sure", "phrase"])
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+
+        def ties() -> pa.RecordBatch:
+            _, doc, start, n, sure, phrases = zip(*held)
+            doc, start, n = np.array(doc, np.int64), np.array(start, np.int64), np.array(n, np.int64)
+            owner = np.repeat(np.arange(len(n)), n)
+            offset = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+            begins = np.cumsum([0, *map(len, phrases[:-1])])
+            tied = _tied_suffixes(np.frombuffer(b"".join(phrases), np.uint8), begins[owner] + offset, length) & ~np.array(sure)[owner]
+            owner, offset = owner[tied], offset[tied]
+            new = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (offset[1:] != offset[:-1] + 1)])[:len(owner)])
+            return pa.RecordBatch.from_arrays(
+                [pa.array(doc[owner[new]]), pa.array((start[owner] + offset)[new].astype(np.int32)),
+                 pa.array(np.diff(np.append(new, len(owner))).astype(np.int32))], names=["doc_id", "start", "n"])
+
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if len(held) >= _MOST_ENTRIES and row[0] != held[-1][0]:
+                    yield ties()
+                    held.clear()
+                held.append(row)
+        if held:
+            yield ties()
+
+    phrases = docs.join(wanted, "doc_id").select("doc_id", "text", "entries").mapInArrow(
+        cut, "core long, doc_id long, start int, n int, sure boolean, phrase binary")
+    return phrases.repartition("core").sortWithinPartitions("core").mapInArrow(sort, "doc_id long, start int, n int")
+
+
 def _suffixes(docs: DataFrame, open_entries: DataFrame, length: int) -> DataFrame:
     """Every suffix of the given entries by its first ``length`` bytes: core, suffix, doc_id, start, sure."""
     wanted = open_entries.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "core", "sure")).alias("entries"))
@@ -120,13 +180,14 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     counted = repeated.groupBy("core", "entry").agg(F.sum("copies").alias("places"), F.min("doc_id").alias("first"))
     counted = stored(counted, "entry-counts")
     whole = repeated.join(counted.where("places > 1"), ["core", "entry"]).select("doc_id", "start", "n")
-    several = counted.groupBy("core").count().where("count > 1").select("core")
-    one_each = (repeated.join(counted.join(several, "core"), ["core", "entry"]).where("doc_id = first")
-                .select("doc_id", "start", "n", "core", (F.col("places") > 1).alias("sure")))
-    suffixes = stored(_suffixes(docs, one_each, length), "open-suffixes")
+    several = counted.groupBy("core").count().where("count > 1").select("core", (F.col("count") > _MOST_ENTRIES).alias("many"))
+    one_each = stored(repeated.join(counted.join(several, "core"), ["core", "entry"]).where("doc_id = first")
+                      .select("doc_id", "start", "n", "core", (F.col("places") > 1).alias("sure"), "many"), "open-entries")
+    sorted_ties = _tied_in_dictionary(docs, one_each.where("not many"), length)
+    suffixes = stored(_suffixes(docs, one_each.where("many"), length), "open-suffixes")
     tied = suffixes.groupBy("core", "suffix").count().where("count > 1").select("core", "suffix")
     single = suffixes.where("not sure").join(tied, ["core", "suffix"]).select("doc_id", "start", F.lit(1).alias("n"))
-    return within.union(whole).union(single)
+    return within.union(whole).union(sorted_ties).union(single)
 
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
