@@ -47,21 +47,24 @@ def features(docs: DataFrame, text: str = "text") -> DataFrame:
     return split.withColumns({_HIDDEN + k: stats[k].cast("double") for k in _STATISTICS})
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "label", max_rows: int = 6_000,
-          hashed_words: int = 1 << 10, factors: int = 4, seed: int = 7) -> PipelineModel:
-    """Fit the machine on at most about ``max_rows`` rows that have a label of 0 or 1.
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "label",
+          max_rows: int = 6_000, hashed_words: int = 1 << 10, factors: int = 4, seed: int = 7) -> PipelineModel | None:
+    """Fit the machine on the texts of at most about ``max_rows`` documents that have a label of 0 or 1.
 
-    Rows are drawn evenly from both labels, so that a rare one isn't lost; rows with another
-    label or none are left out. The text and its statistics are the only inputs. The model
-    also holds how much more often label 1 was drawn than label 0, by which scores are put
-    back to the true mix of labels; so they mean the same for a table of any size.
+    Rows of ``labels`` are drawn evenly from both kinds, so that a rare one isn't lost, and only their
+    documents are looked up; rows with another label or none are left out. The text and its statistics are
+    the only inputs. The model also holds how much more often label 1 was drawn than label 0, by
+    which scores are put back to the true mix of labels; so they mean the same for a table of any size.
+    Where one kind of label is missing, nothing can be learned and the result is None.
     """
-    labelled = labelled.where(F.col(label).isin(0, 1)).select(F.col(text).alias("text"), F.col(label).cast("double").alias("label"))
-    counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
-    if len(counts) < 2:
-        raise ValueError("training needs rows of both labels")
+    known = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).cast("double").alias("label"))
+    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     shares = {k: min(1.0, max_rows / 2 / n) for k, n in counts.items()}
-    rows = stored(features(labelled.sampleBy("label", shares, seed)).drop("text").repartition(4), "quality-sample")
+    drawn = F.broadcast(stored(known.sampleBy("label", shares, seed), "quality-labels"))  # about max_rows short rows
+    labelled = docs.select(key, F.col(text).alias("text")).join(drawn, key).drop(key)
+    rows = stored(features(labelled).drop("text").repartition(4), "quality-sample")
+    if rows.select("label").distinct().count() < 2:
+        return None
     steps = [HashingTF(inputCol=_HIDDEN + "words", outputCol=_HIDDEN + "hashed", numFeatures=hashed_words, binary=True),
              Normalizer(inputCol=_HIDDEN + "hashed", outputCol=_HIDDEN + "terms"),  # else long texts drown all else
              VectorAssembler(inputCols=[_HIDDEN + k for k in _STATISTICS], outputCol=_HIDDEN + "raw"),
@@ -75,11 +78,13 @@ def train(labelled: DataFrame, text: str = "text", label: str = "label", max_row
     return Pipeline(stages=steps).fit(rows)
 
 
-def score(docs: DataFrame, model: PipelineModel, text: str = "text", name: str = "score") -> DataFrame:
+def score(docs: DataFrame, model: PipelineModel | None, text: str = "text", name: str = "score") -> DataFrame:
     """Add the likelihood, from 0 to 1, that each whole text has label 1; null counts as empty.
 
-    A column already called ``name`` is replaced.
+    Without a model every text scores 0.5. A column already called ``name`` is replaced.
     """
+    if model is None:
+        return docs.drop(name).withColumn(name, F.lit(0.5))
     scored = model.transform(features(docs, text))
     kept = [F.col(f"`{c}`") for c in docs.columns if c != name]
     drawn = vector_to_array(_HIDDEN + "probability")

@@ -59,7 +59,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
-    model = quality.train(docs.join(labels, "doc_id"))
+    model = quality.train(docs, labels)
     return quality.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
