@@ -106,8 +106,11 @@ def near_matches(corpus: DataFrame, phrases: DataFrame) -> DataFrame:
                     .withColumn("piece", piece(F.col("phrase"), F.col("offset"))), "passage-pieces")
     known = stored(pieces.select("piece").distinct(), "known-pieces")  # small beside the pieces with their passages
     split = corpus.select("doc_id", words(F.col("text")).alias("w"))
-    met = (split.select("doc_id", F.posexplode(F.transform("w", lambda _, i: piece(F.col("w"), i))).alias("place", "piece"))
-           .join(known, "piece", "left_semi").join(pieces, "piece"))
+    met = stored(split.select("doc_id", F.posexplode(F.transform("w", lambda _, i: piece(F.col("w"), i))).alias("place", "piece"))
+                 .join(known, "piece", "left_semi").join(pieces, "piece"), "pieces-met")
+    # Only texts with a piece are split again; their ids are stored, so that the planner knows how few they are.
+    holders = stored(met.select("doc_id").distinct(), "piece-holders")
+    split = corpus.join(holders, "doc_id", "left_semi").select("doc_id", words(F.col("text")).alias("w"))
 
     def letters(w: Column) -> Column:  # a letter for each word: its place in the passage, or A
         return F.array_join(F.transform(w, lambda x: F.char(F.lit(65) + F.array_position("phrase", x))), "")
@@ -115,7 +118,7 @@ def near_matches(corpus: DataFrame, phrases: DataFrame) -> DataFrame:
     n = F.size("phrase")
     before, after = F.col("offset"), n - F.col("offset") - _PIECE
     first = F.greatest(F.col("place") - before - _EDITS, F.lit(0))
-    around = (stored(met, "pieces-met").join(split, "doc_id").select(
+    around = (met.join(split, "doc_id").select(
         "doc_id", "phrase_id", "phrase", "edits", before.alias("before"), after.alias("after"),
         letters(F.slice("phrase", F.lit(1), before)).alias("left"),
         letters(F.slice("phrase", before + _PIECE + 1, after)).alias("right"),
