@@ -17,7 +17,7 @@ from tillroll.operators import (baskets, customers, deletes, feed_quality, histo
                                 lines, maintenance, masking, models, sales, sketches, stores)
 from tillroll.operators import items as item_reports
 from tillroll.operators.orders import current_orders, distinct_lines
-from tillroll.plans import append, deletion, load
+from tillroll.plans import append, deletion, deliveries, load
 from tillroll.session import fresh_dir
 from tillroll.sources import catalog, tables, writers
 from tillroll.sources.feeds import read_all_feeds, read_feed, read_feeds_report
@@ -534,6 +534,22 @@ def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "table_name string, rows_before bigint, rows_after bigint, rows_reloaded bigint")
 
 
+def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the order feeds month by month of arrival, each month twice; what its first load changed."""
+    h, i = _feeds(spark, data_dir, "order_headers", "order_items")
+    database = tables.new_database(spark, "deliveries")
+    month = F.trunc("ingested_at", "month").alias("month")
+    done = []
+    for (start,) in sorted(h.select(month).union(i.select(month)).distinct().collect()):
+        arrived = ((F.col("ingested_at") >= F.lit(str(start)).cast("timestamp_ntz"))
+                   & (F.col("ingested_at") < F.add_months(F.lit(str(start)).cast("date"), 1).cast("timestamp_ntz")))
+        changed, _ = (deliveries.load_delivery(spark, database, h.where(arrived), i.where(arrived)) for _ in range(2))
+        revenue = deliveries.stored_days(spark, database, "daily_sales").agg(F.sum("revenue")).first()[0]
+        done.append((start, *changed.values(), revenue))
+    return spark.createDataFrame(done, "month date, new_orders bigint, changed_orders bigint, new_lines bigint, "
+                                       "changed_days bigint, revenue decimal(38,2)")
+
+
 def load_dataset_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load passing rows into a fresh store and return the quarantine of failing ones."""
     return load.load_dataset_quarantine(spark, data_dir, tables.new_database(spark, "order-store"))
