@@ -2,17 +2,20 @@
 
 Text of one kind sits under the same path of tags from the root. For each path of a page
 its text length and punctuation are added up; long, punctuated text marks content, short
-link-like text marks menus. The ratios are smoothed over neighbouring blocks and fused,
-and the paths above the page's threshold name the content. From the smallest element that
-holds most of it, the article is found by going up, so that its title and short lines stay.
-Labels such as "sidebar" name what stands around an article, but only where they don't
-cover the page's content itself.
+link-like text marks menus. The ratios are smoothed over neighbouring blocks and fused, and
+weighed down where a tag or label such as "sidebar" tells that a path stands around an
+article. Text above the page's threshold counts for the elements around it and text below
+it against them; the element with the most in its favour is the content. From there the
+article's own element is looked up, so that its title and short lines stay.
+
+The work grows in proportion to the page, however deeply its elements are nested.
 """
 
 from __future__ import annotations
 
 import html as references
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -51,21 +54,28 @@ _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
          "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
-# How far an element stands apart: never the article, other texts, or only by its label.
+# How an element stands apart: never the article, other texts, or only by its label; and the weight of its paths.
 _NEVER, _OTHER, _LABELLED = 3, 2, 1
+_WEIGHTS = np.array([1.0, 0.05, 0.05, 0.0])
+# Share of the page's mean ratio from which text counts as content.
+_THRESHOLD = 0.4
+
+
+class Element(NamedTuple):
+    parent: int  # its place in the list of elements; smaller than the element's own
+    tag: str
+    kind: int  # how it stands apart, 0 if it doesn't
+    path: int  # number of its tag path
 
 
 class Block(NamedTuple):
-    elements: tuple[int, ...]  # numbers of the open elements that are not inside a line
-    path: str
+    element: int
     text: str
-    apart: tuple[tuple[int, int], ...]  # number and kind of each open element that may stand apart
     linked: bool  # a link and no heading
 
 
-def _apart(tag: str, attributes: str, inside: list) -> int:
-    """How an element stands apart; 0 if it doesn't."""
-    owned = any(e[0] in ("article", "main") for e in inside)
+def _apart(tag: str, attributes: str, owned: bool) -> int:
+    """How an element stands apart; 0 if it doesn't. ``owned``: it is inside an article or main element."""
     if tag in _APART or tag == "header" and not owned:
         return _NEVER
     kind = _LABELLED if tag == "form" else 0
@@ -84,34 +94,39 @@ def _apart(tag: str, attributes: str, inside: list) -> int:
     return kind
 
 
-def blocks(page: str) -> tuple[list[Block], dict[int, str]]:
-    """Each block of text, and the article and main elements by number."""
-    out: list[Block] = []
-    holders: dict[int, str] = {}
-    stack: list[tuple[str, int, tuple[tuple[int, int], ...], bool]] = []  # tag, number, what stands apart, in a link
-    held: dict[tuple, list] = {}  # parts of the open block by what stands apart: elements, path, linked, texts
-    at = count = 0
+class _Open(NamedTuple):
+    tag: str
+    element: int  # the element that its text belongs to; one inside a line has none of its own unless it stands apart
+    linked: bool
+    line: int  # place on the stack of the nearest element that is not inside a line, itself included
+
+
+def parse(page: str) -> tuple[list[Element], list[Block]]:
+    """The elements of a page from the root, and its blocks of text, both in page order."""
+    elements = [Element(0, "", 0, 0)]
+    paths: dict[tuple[int, str, int], int] = {}
+    found: list[Block] = []
+    stack = [_Open("", 0, False, 0)]
+    opened: Counter[str] = Counter()
+    held: dict[int, list] = {}  # parts of the open block by element: whether all are links, texts
+    at = 0
 
     def text(part: str) -> None:
-        if not part:
-            return
-        apart = stack[-1][2] if stack else ()
-        block = held.get(apart)
-        if block is None:
-            block = held[apart] = [None, "", True, []]
-        if part.strip():
-            if block[0] is None:
-                lines = [e for e in stack if e[0] not in _INLINE]
-                block[0], block[1] = tuple(e[1] for e in lines), "/".join(e[0] for e in lines)
-            block[2] = block[2] and bool(stack) and stack[-1][3]
-        block[3].append(part)
+        if part:
+            block = held.setdefault(stack[-1].element, [True, []])
+            block[0] = block[0] and (stack[-1].linked or part.isspace())
+            block[1].append(part)
 
     def close_block() -> None:
-        for apart, (elements, path, linked, parts) in held.items():
-            if elements is not None and (joined := _SPACE.sub(" ", references.unescape("".join(parts))).strip()):
-                out.append(Block(elements, path, joined, apart, linked and path.rpartition("/")[2] not in _HEADINGS))
+        for e, (linked, parts) in held.items():
+            if joined := _SPACE.sub(" ", references.unescape("".join(parts))).strip():
+                found.append(Block(e, joined, linked and elements[e].tag not in _HEADINGS))
         held.clear()
 
+    def close(size: int) -> None:
+        opened.subtract(e.tag for e in stack[size:])
+        del stack[size:]
+
     for m in _MARKUP.finditer(page):
         text(page[at:m.start()])
         at = m.end()
@@ -124,110 +139,135 @@ def blocks(page: str) -> tuple[list[Block], dict[int, str]]:
         if tag not in _INLINE:
             close_block()
         if m[2]:
-            if any(e[0] == tag for e in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            if opened[tag]:
+                size = len(stack) - 1
+                while stack[size].tag != tag:
+                    size -= 1
+                close(size)
         elif tag not in _VOID and not m[4].endswith("/"):
-            ends = _ENDS.get(tag, {"p"} if tag not in _INLINE else ())
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] in ends:
-                    del stack[i:]
-                    break
-                if stack[i][0] not in _INLINE and stack[i][0] != "p":
-                    break
-            count += 1
-            above, linked = (stack[-1][2], stack[-1][3]) if stack else ((), False)
-            if not (above and above[-1][1] == _NEVER) and (kind := _apart(tag, m[4], stack)):
-                above = (*above, (count, kind))
-            if tag in ("article", "main"):
-                holders[count] = tag
-            stack.append((tag, count, above, linked or tag == "a"))
+            if tag not in _INLINE:
+                ends, i = _ENDS.get(tag, {"p"}), stack[-1].line
+                while stack[i].tag == "p" and "p" not in ends:
+                    i = stack[i - 1].line
+                if stack[i].tag in ends:
+                    close(i)
+            above = stack[-1]
+            kind = _apart(tag, m[4], opened["article"] + opened["main"] > 0)
+            e = above.element
+            if kind or tag not in _INLINE:
+                path = paths.setdefault((elements[e].path, tag, kind), len(paths) + 1)
+                elements.append(Element(e, tag, kind, path))
+                e = len(elements) - 1
+            stack.append(_Open(tag, e, above.linked or tag == "a", above.line if tag in _INLINE else len(stack)))
+            opened[tag] += 1
     text(page[at:])
     close_block()
-    return out, holders
+    return elements, found
+
+
+def _summed(elements: list[Element], own: list[float]) -> list[float]:
+    """For each element the sum over itself and all inside it."""
+    total = list(own)
+    for e in range(len(elements) - 1, 0, -1):
+        total[elements[e].parent] += total[e]
+    return total
 
 
-def _content(found: list[Block], holders: dict[int, str]) -> list[bool]:
-    """Which blocks don't stand apart.
+def path_weights(elements: list[Element], found: list[Block]) -> list[float]:
+    """How far the tags and labels around each element let it be content.
 
-    A label is not taken at its word if its element holds the main element, all articles or
-    most of the punctuated text, which is that of the main element or articles if there are any.
-    Other texts, such as comments, don't count in this, and are kept only if there is nothing else.
+    A label is not taken at its word if its element holds most of the punctuated text, which
+    is that of the main element or articles if there are any.
     """
-    if not any(b.apart for b in found):
-        return [True] * len(found)
-    held: dict[int, int] = {}
-    articles: dict[int, set[int]] = {}
-    plain = [b for b in found if all(kind == _LABELLED for _, kind in b.apart)]
-    every = {e for b in plain for e in b.elements if e in holders}
-    whole = 0
-    for b in plain:
-        inside = every.intersection(b.elements)
-        size = len(b.text) if (inside or not every) and _PUNCTUATION.search(b.text) else 0
-        whole += size
-        for e, _ in b.apart:
-            held[e] = held.get(e, 0) + size
-            # Only those that begin inside of it; numbers grow in the order of the page.
-            articles.setdefault(e, set()).update(a for a in inside if a > e)
-    mains = {e for e in every if holders[e] == "main"}
-    covers = {e for e, size in held.items()
-              if 2 * size > whole or (mains or every) and (mains or every) <= articles[e]}
-    kept = [all(e in covers for e, _ in b.apart) for b in found]
-    if not any(kept):
-        kept = [all(kind == _OTHER or e in covers for e, kind in b.apart) for b in found]
-    return kept
-
-
-def _article(found: list[Block], kept: list[bool], holders: dict[int, str], start: tuple[int, ...]) -> int:
-    """The article's element: the one around ``start``, the numbers of the open elements down to the densest one."""
-    for e in reversed(start):
-        if e in holders:
-            return e
-    # Text that each element adds to the next one inside: what may belong to the article, and menus and the like.
-    own, around = [0] * (len(start) + 1), [0] * (len(start) + 1)
-    for b, keep in zip(found, kept):
-        shared = next((d for d, (e, s) in enumerate(zip(b.elements, start)) if e != s), min(len(b.elements), len(start)))
-        (own if keep and not b.linked else around)[shared] += len(b.text)
-    depth = len(start)
-    while depth > 1 and around[depth - 1] <= own[depth - 1]:
-        depth -= 1
-    return start[depth - 1]
+    articles, other = [False] * len(elements), [False] * len(elements)
+    for e, (parent, tag, kind, _) in enumerate(elements):
+        other[e] = other[parent] or kind > _LABELLED
+        articles[e] = (articles[parent] or tag in ("article", "main")) and not other[e]
+    inside, anywhere = [0.0] * len(elements), [0.0] * len(elements)
+    for b in found:
+        if not other[b.element] and _PUNCTUATION.search(b.text):
+            anywhere[b.element] += len(b.text)
+            inside[b.element] += len(b.text) * articles[b.element]
+    held = _summed(elements, inside if any(inside) else anywhere)
+    weights = [1.0] * len(elements)
+    for e, (parent, _, kind, _) in enumerate(elements):
+        covers = kind == _LABELLED and 2 * held[e] > held[0]
+        weights[e] = weights[parent] * (1.0 if covers else _WEIGHTS[kind])
+    return weights
+
+
+def path_ratios(elements: list[Element], found: list[Block]) -> np.ndarray:
+    """The fused, smoothed and weighted ratio of each block's tag path."""
+    path = np.array([elements[b.element].path for b in found])
+    blocks = np.bincount(path)[path]
+    length = np.bincount(path, [len(b.text) for b in found])[path] / blocks
+    marks = (1 + np.bincount(path, [len(_PUNCTUATION.findall(b.text)) for b in found])[path]) / blocks
+    fused = np.log1p(length) * np.log1p(marks)
+    smooth = np.convolve(np.pad(fused, 1, mode="edge"), [0.25, 0.5, 0.25], "valid")
+    weights = path_weights(elements, found)
+    return smooth * np.array([weights[b.element] for b in found])
+
+
+def _holders(elements: list[Element], found: list[Block], gain: list[float], total: list[float]) -> set[int]:
+    """The elements that make up the article: those around or inside the one with the most content."""
+    best = top = max(range(len(elements)), key=lambda e: (total[e], e))
+    while top:
+        if elements[top].tag in ("article", "main"):
+            return {top}
+        top = elements[top].parent
+    # Articles inside it, if they hold most of the content and are denser than what is around them.
+    within, articles = [False] * len(elements), set()
+    within[best] = True
+    for e in range(best + 1, len(elements)):
+        parent = elements[e].parent
+        within[e] = within[parent] and parent not in articles
+        if within[e] and elements[e].tag in ("article", "main") and total[e] > 0:
+            articles.add(e)
+    sizes = [0.0] * len(elements)
+    for b in found:
+        sizes[b.element] += len(b.text)
+    sizes = _summed(elements, sizes)
+    content, size = sum(total[e] for e in articles), sum(sizes[e] for e in articles)
+    rest = sizes[best] - size
+    if 2 * content > total[best] and (not rest or content / size - (total[best] - content) / rest > 1e-9):
+        return articles
+    # A title can stand just outside. Going up must not add more menus and the like than text.
+    heads, own, around = ([0.0] * len(elements) for _ in range(3))
+    for b, g in zip(found, gain):
+        heads[b.element] += elements[b.element].tag in _HEADINGS
+        (around if b.linked or g < 0 and elements[b.element].tag not in _HEADINGS else own)[b.element] += len(b.text)
+    heads, own, around = (_summed(elements, v) for v in (heads, own, around))
+    while best and not heads[best]:
+        up = best
+        while up and heads[up] == heads[best]:
+            up = elements[up].parent
+        if heads[up] == heads[best] or around[up] - around[best] > own[up] - own[best]:
+            break
+        best = up
+    return {best}
 
 
 def main_text(page: str) -> str:
     """The article of one page, a line for each block; empty if the page has no text."""
-    everything, holders = blocks(page)
-    kept = _content(everything, holders)
-    found = [b for b, keep in zip(everything, kept) if keep]
-    if len(found) < 2:
-        return "\n".join(b.text for b in found)
-    paths: dict[str, list[int]] = {}
-    for b in found:
-        entry = paths.setdefault(b.path, [0, 0, 0])
-        entry[0] += len(b.text)
-        entry[1] += len(_PUNCTUATION.findall(b.text))
-        entry[2] += 1
-    length = np.array([paths[b.path][0] / paths[b.path][2] for b in found])
-    marks = np.array([(1 + paths[b.path][1]) / paths[b.path][2] for b in found])
-    ratio = np.convolve(np.pad(np.log1p(length) * np.log1p(marks), 1, mode="edge"), [0.25, 0.5, 0.25], "valid")
-    least = ratio.mean() - ratio.std()
-    chosen = {b.path for b, r in zip(found, ratio.tolist()) if r >= least}
-    # The smallest element with nearly all of the chosen text.
-    weight: dict[int, int] = {}
-    above: dict[int, tuple[int, ...]] = {}
-    for b in found:
-        if b.path in chosen:
-            for d, e in enumerate(b.elements):
-                weight[e] = weight.get(e, 0) + len(b.text)
-                above.setdefault(e, b.elements[:d + 1])
-    whole = sum(len(b.text) for b in found if b.path in chosen)
-    dense = [e for e, w in weight.items() if w >= 0.8 * whole]
-    if not dense:
-        return "\n".join(b.text for b in found)
-    holder = _article(everything, kept, holders, above[max(dense, key=lambda e: len(above[e]))])
-    # Without an article element, text of the same kind can go on outside of the one found.
-    same = set() if holder in holders else {b.path for b in found if holder in b.elements and b.path in chosen and not b.linked}
-    return "\n".join(b.text for b in found if holder in b.elements or b.path in same and not b.linked)
+    elements, found = parse(page)
+    if not found:
+        return ""
+    ratio = path_ratios(elements, found)
+    size = np.array([len(b.text) for b in found])
+    if not ratio.any():
+        return ""
+    gain = ((ratio - _THRESHOLD * (ratio * size).sum() / size.sum()) * size).tolist()
+    own = [0.0] * len(elements)
+    for b, g in zip(found, gain):
+        own[b.element] += g
+    total = _summed(elements, own)
+    holders = _holders(elements, found, gain, total)
+    semantic = all(elements[e].tag in ("article", "main") for e in holders)
+    inside = [False] * len(elements)
+    for e, (parent, _, kind, _) in enumerate(elements):
+        inside[e] = e in holders or inside[parent] and not (kind and total[e] <= 0)
+    return "\n".join(b.text for b, g in zip(found, gain)
+                     if inside[b.element] and (semantic or g > 0 or not b.linked))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:
