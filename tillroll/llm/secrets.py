@@ -27,6 +27,7 @@ _DENSE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 _DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})",
                      re.IGNORECASE)
 _IDENTIFIER = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9_-]+", re.IGNORECASE)
+_MIXED = re.compile(r"[a-z][A-Z]")
 # The split pattern that belongs to the public byte-level rank files.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -43,7 +44,8 @@ def _encoding(ranks: str):
 def _looks_random(text: str, encoding, chars_per_token: float) -> bool:
     if _DIGEST.fullmatch(text) or _IDENTIFIER.fullmatch(text):
         return False
-    if not (any(c.isdigit() for c in text) and any(c.isalpha() for c in text)):
+    # Without digits only mixed case tells a key from a long word of a language that the vocabulary splits finely.
+    if not any(c.isalpha() for c in text) or not (any(c.isdigit() for c in text) or _MIXED.search(text)):
         return False
     return len(text) < chars_per_token * len(encoding.encode_ordinary(text))
 
@@ -53,11 +55,16 @@ def find(text: str, encoding, chars_per_token: float) -> list[tuple[int, int, in
     out = [(m.start(), 0, m.end(), m.start(2)) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
     out += [(m.start(), 1, m.end(), m.start()) for m in _ACCESS.finditer(text)]
     out += [(m.start(), 2, m.end(), m.start()) for m in _HEX.finditer(text)]
-    known = [(s, e) for s, _, e, _ in out]
-    out += [(m.start(), 3, m.end(), m.start()) for m in _DENSE.finditer(text)
-            if not any(s < m.end() and m.start() < e for s, e in known)
-            and _looks_random(m.group(), encoding, chars_per_token)]
-    return sorted(out)
+    out.sort()
+    at = reached = 0  # known spans that start before the string's end, and the furthest end among them
+    random = []
+    for m in _DENSE.finditer(text):
+        while at < len(out) and out[at][0] < m.end():
+            reached = max(reached, out[at][2])
+            at += 1
+        if reached <= m.start() and _looks_random(m.group(), encoding, chars_per_token):
+            random.append((m.start(), 3, m.end(), m.start()))
+    return sorted(out + random)
 
 
 def _redacted(text: str | None, found: list[tuple[int, int, int, int]], mask: str) -> str | None:
