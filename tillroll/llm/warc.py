@@ -13,7 +13,9 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +24,9 @@ from pyspark.sql import functions as F
 from tillroll.llm.storage import stored
 from tillroll.session import work_dir
 
-_START = "WARC/1.1\r\n"
-_END = "\r\n\r\n"
+_START = b"WARC/1.1\r\n"
+_END = b"\r\n\r\n"
+_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = ("page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, "
            "intact boolean")
 _ARROW = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
@@ -36,59 +39,75 @@ def base32(hex_digest: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def _parts(payload: str, size: int) -> Iterator[str]:
-    """Parts of at most ``size`` characters, none of which holds the start of a record."""
+def _parts(payload: bytes) -> Iterator[bytes]:
+    """The payload in parts none of which holds the start of a record; an empty one is one part."""
     begin = 0
-    while begin < len(payload):
-        end = min(len(payload), begin + size)
-        if (mark := payload.find(_START, begin, end)) >= 0:
-            end = mark + 4
-        yield payload[begin:end]
-        begin = end
-
-
-def _headers(**fields) -> str:
-    return "".join(f"{k.replace('_', '-')}: {v}\r\n" for k, v in fields.items() if v is not None)
-
-
-def _segments(page_id, url, payload: str | None, digest: str, n_bytes: int, refers_to, size: int) -> Iterator[str]:
-    """The WARC records of one page, without the blank lines that end each."""
-    name = f"<urn:page:{'' if page_id is None else page_id}>"
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {n_bytes}{_END}"
-    if refers_to is not None:
-        yield f"{_START}{_headers(WARC_Type='revisit', WARC_Record_ID=name, WARC_Target_URI=url, WARC_Payload_Digest='sha1:' + digest, WARC_Refers_To=f'<urn:page:{refers_to}>', Content_Length=len(http))}\r\n{http}"
-        return
-    parts, running = _parts(payload or "", size), hashlib.sha1()
-    part, number = next(parts, ""), 1
-    while True:
-        following = next(parts, None)
-        data = part.encode()
-        running.update(data)
-        so_far = "sha1:" + base64.b32encode(running.digest()).decode()
-        long = following is not None or number > 1
-        if number == 1:
-            fields = {"WARC_Type": "response", "WARC_Record_ID": name, "WARC_Target_URI": url,
-                      "WARC_Payload_Digest": "sha1:" + digest, "Content_Length": len(http) + len(data)}
-        else:
-            fields = {"WARC_Type": "continuation", "WARC_Record_ID": f"{name[:-1]}:{number}>",
-                      "WARC_Segment_Origin_ID": name, "Content_Length": len(data)}
-            if following is None:
-                fields["WARC_Segment_Total_Length"] = len(http) + n_bytes
-        if long:
-            fields |= {"WARC_Segment_Number": number, "WARC_Digest_So_Far": so_far}
-        yield f"{_START}{_headers(**fields)}\r\n{http if number == 1 else ''}{part}"
-        if following is None:
-            return
-        part, number = following, number + 1
-
-
-def write_archives(pages: DataFrame, path: str, revisit_from: int = 0, segment: int = 1 << 16) -> None:
-    """Write ``pages`` (page_id, url, html) as compressed WARC archives to a new folder.
+    while (mark := payload.find(_START, begin)) >= 0:
+        yield payload[begin:mark + 4]
+        begin = mark + 4
+    yield payload[begin:]
+
+
+def _headers(fields: dict) -> bytes:
+    return "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v is not None).encode()
+
+
+def _records(chunks: Iterator[dict], date: str) -> Iterator[bytes]:
+    """WARC records from rows of the chunked record table, each page's in order."""
+    running, number = hashlib.sha1(), 1
+    for row in chunks:
+        page, n_bytes, refers_to = row["page_id"], row["n_bytes"], row["refers_to"]
+        name = f"<urn:page:{'' if page is None else page}>"
+        http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {n_bytes}\r\n\r\n").encode()
+        first = {"WARC-Record-ID": name, "WARC-Date": date, "WARC-Target-URI": row["url"],
+                 "WARC-Payload-Digest": f"sha1:{row['digest']}", "Content-Type": "application/http; msgtype=response"}
+        if refers_to is not None:
+            fields = {"WARC-Type": "revisit", **first, "WARC-Profile": _PROFILE,
+                      "WARC-Refers-To": f"<urn:page:{refers_to}>", "Content-Length": len(http)}
+            yield b"".join((_START, _headers(fields), b"\r\n", http, _END))
+            continue
+        if row["chunk"] == 0:
+            running, number = hashlib.sha1(), 1
+        parts = list(_parts(row["part"]))
+        for i, part in enumerate(parts, 1):
+            last = row["last"] and i == len(parts)
+            running.update(part)
+            if number == 1:
+                fields, block = {"WARC-Type": "response", **first}, http + part
+            else:
+                fields, block = {"WARC-Type": "continuation", "WARC-Record-ID": f"{name[:-1]}:{number}>", "WARC-Date": date,
+                                 "WARC-Target-URI": row["url"], "WARC-Segment-Origin-ID": name}, part
+                if last:
+                    fields["WARC-Segment-Total-Length"] = len(http) + n_bytes
+            if number > 1 or not last:
+                fields |= {"WARC-Segment-Number": number,
+                           "WARC-Digest-So-Far": "sha1:" + base64.b32encode(running.digest()).decode()}
+            yield b"".join((_START, _headers(fields | {"Content-Length": len(block)}), b"\r\n", block, _END))
+            number += 1
+
+
+def _name_archives(spark: SparkSession, path: str) -> None:
+    """Give the part files of a folder just written the ending by which readers know compressed archives."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    for status in files.listStatus(folder):
+        name = status.getPath().getName()
+        if name.endswith(".txt"):
+            target = spark._jvm.org.apache.hadoop.fs.Path(folder, name.removesuffix(".txt") + ".warc.gz")
+            if not files.rename(status.getPath(), target):
+                raise OSError(f"could not rename {name} in {path}")
+
+
+def write_archives(pages: DataFrame, path: str, revisit_from: int = 0, segment: int = 1 << 18) -> None:
+    """Write ``pages`` (page_id, url, html) as WARC archives, each record compressed on its own, to a new folder.
 
     Of pages with equal payloads of at least ``revisit_from`` bytes, the one with the
     smallest page_id is stored and the others revisit it. A null html counts as empty, a null
-    url is left out; line breaks in a url are dropped. ``segment`` is in characters.
+    url is left out; line breaks in a url are dropped. Rows that repeat a page_id each give a
+    record. ``segment`` is in bytes, 8 MB at most. Records are dated with the time of writing.
     """
+    if not 0 < segment <= 1 << 23:
+        raise ValueError("segment must be from 1 byte to 8 MB")
     html = F.coalesce(F.col("html"), F.lit(""))
     pages = pages.select("page_id", F.regexp_replace("url", r"[\r\n]+", "").alias("url"), html.alias("html"))
     digests = stored(pages.select("page_id", F.sha1("html").alias("sha"), F.octet_length("html").cast("long")
@@ -98,24 +117,36 @@ def write_archives(pages: DataFrame, path: str, revisit_from: int = 0, segment:
                 .where("copies > 1").select("sha", "first"))
     revisits = (digests.where(F.col("n_bytes") >= revisit_from).join(repeated, "sha")
                 .where("page_id > first").select("page_id", F.col("first").alias("refers_to")).distinct())
-    rows = (pages.join(revisits, "page_id", "left")
-            .select("page_id", "url", F.when(F.col("refers_to").isNull(), F.col("html")).alias("html"),
-                    base32(F.sha1("html")).alias("digest"),
-                    F.octet_length("html").cast("long").alias("n_bytes"), "refers_to"))
+    # The chunked record table: only a chunk at a time leaves Spark for the compressing step.
+    n_bytes = F.octet_length("html").cast("long")
+    last = F.when(F.col("refers_to").isNull(), F.greatest(F.ceil(n_bytes / segment) - 1, F.lit(0))).otherwise(0)
+    part = F.expr(f"substring(cast(html AS binary), cast(chunk * {segment} + 1 AS int), {segment})")
+    chunks = (pages.join(revisits, "page_id", "left")
+              .select("page_id", "url", "html", base32(F.sha1("html")).alias("digest"), n_bytes.alias("n_bytes"),
+                      "refers_to", last.alias("last_chunk"))
+              .select("*", F.explode(F.sequence(F.lit(0).cast("long"), "last_chunk")).alias("chunk"))
+              .select("page_id", "url", "digest", "n_bytes", "refers_to", "chunk",
+                      (F.col("chunk") == F.col("last_chunk")).alias("last"),
+                      F.when(F.col("refers_to").isNull(), part).alias("part")))
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held, size = [], 0
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                for record in _segments(*row, segment):
-                    held.append(record)
-                    size += len(record)
-                    if size > 1 << 22:
-                        yield pa.RecordBatch.from_arrays([pa.array(held, pa.string())], names=["value"])
-                        held, size = [], 0
-            yield pa.RecordBatch.from_arrays([pa.array(held, pa.string())], names=["value"])
-
-    rows.mapInArrow(run, "value string").write.option("lineSep", _END).option("compression", "gzip").text(path)
+        rows = ({n: c[i].as_py() for n, c in zip(batch.schema.names, batch.columns)}
+                for batch in batches for i in range(batch.num_rows))
+        held, size = [], 0
+        for record in _records(rows, date):
+            # A member ends with the record's length in four bytes, of which the last is zero below 16 MB.
+            # The text writer ends each line with that byte.
+            held.append(zlib.compress(record, wbits=31)[:-1])
+            size += len(held[-1])
+            if size > 1 << 22:
+                yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], names=["value"])
+                held, size = [], 0
+        yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], names=["value"])
+
+    members = chunks.mapInArrow(run, "value binary").select(F.col("value").cast("string"))
+    members.write.option("lineSep", "\0").text(path)
+    _name_archives(pages.sparkSession, path)
 
 
 _FIELD = re.compile(r"([^:\r\n]+): ?([^\r\n]*)")
@@ -155,30 +186,26 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             out = []
             for record in batch.column(0).to_pylist():
                 head, _, block = record.removeprefix(_START).partition(_END)
-                block = block.removesuffix(_END) if record.endswith(_END) and _length(head) < len(block.encode()) else block
-                fields = dict(_FIELD.findall(head))
+                fields = dict(_FIELD.findall(head.decode()))
+                if block.endswith(_END) and int(fields["Content-Length"]) < len(block):  # the last record of an archive
+                    block = block.removesuffix(_END)
                 if fields["WARC-Type"] != "continuation":
                     out += finished()
                     http, _, part = block.partition(_END)
-                    entry = int(dict(_FIELD.findall(http))["Content-Length"])
+                    entry = int(dict(_FIELD.findall(http.decode()))["Content-Length"])
                     digest, length, stated, good = hashlib.sha1(), 0, fields, True
                 else:
                     part = block
-                good = good and int(fields["Content-Length"]) == len(block.encode())
-                data = part.encode()
-                digest.update(data)
-                length += len(data)
+                good = good and int(fields["Content-Length"]) == len(block)
+                digest.update(part)
+                length += len(part)
                 if so_far := fields.get("WARC-Digest-So-Far"):
                     good = good and so_far == "sha1:" + base64.b32encode(digest.digest()).decode()
             yield table(out)
         yield table(finished())
 
-    lines = spark.read.option("lineSep", _END + _START).text(path).where("value != ''")
-    return lines.mapInArrow(run, RECORDS)
-
-
-def _length(head: str) -> int:
-    return int(dict(_FIELD.findall(head))["Content-Length"])
+    records = spark.read.option("lineSep", (_END + _START).decode()).text(path).where("value != ''")
+    return records.select(F.col("value").cast("binary")).mapInArrow(run, RECORDS)
 
 
 def archive_round_trip(pages: DataFrame, revisit_from: int = 0) -> DataFrame:
