@@ -131,8 +131,7 @@ def write_archives(pages: DataFrame, path: str, revisit_from: int = 0, segment:
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ({n: c[i].as_py() for n, c in zip(batch.schema.names, batch.columns)}
-                for batch in batches for i in range(batch.num_rows))
+        rows = (row for batch in batches for at in range(0, batch.num_rows, 16) for row in batch.slice(at, 16).to_pylist())
         held, size = [], 0
         for record in _records(rows, date):
             # A member ends with the record's length in four bytes, of which the last is zero below 16 MB.
