@@ -6,9 +6,11 @@ from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
+import pytest
 
 from tests.conftest import duck_rows
 from tillroll import jobs
+from tillroll.operators import models
 
 
 def _actual_daily(sf: str) -> dict:
@@ -107,3 +109,21 @@ def test_recommendations_are_new_menu_items(spark, sf001):
     sold = set().union(*owned.values())
     given = Counter(r["customer_id"] for r in rows)
     assert all(given[c] == min(5, len(sold - mine)) for c, mine in owned.items())
+
+
+@pytest.mark.parametrize("at_once", [7, 200_000])
+def test_items_are_scored_alike_in_any_number_of_blocks(spark, monkeypatch, at_once):
+    monkeypatch.setattr(models, "_ITEMS_AT_ONCE", at_once)
+    rng = np.random.default_rng(2)
+    users, menu = rng.standard_normal((12, 4)), rng.standard_normal((30, 4))
+    bought = {u: set(rng.choice(30, size=1 + 2 * u, replace=False).tolist()) for u in range(12)}
+
+    def factors(table):
+        return spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "id int, features array<float>")
+
+    found = models._top_items(factors(menu), factors(users), spark.createDataFrame(
+        [(u, i) for u, own in bought.items() for i in own], "_u int, _i int"), 5).collect()
+    for u, own in bought.items():
+        best = sorted((r for r in found if r["_u"] == u), key=lambda r: -r["score"])[:5]
+        expected = [i for i in np.argsort(-(menu @ users[u])) if i not in own][:5]
+        assert [r["_i"] for r in best] == expected
