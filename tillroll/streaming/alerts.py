@@ -18,10 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.orders import normalized_status
-from tillroll.streaming.order_streams import run_query
-
-_ROCKSDB = {"spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+from tillroll.streaming.order_streams import ROCKSDB, run_query
 
 
 def open_order_alerts(headers: DataFrame, out: str, checkpoint: str, after_minutes: int = 60,
@@ -59,7 +56,7 @@ def open_order_alerts(headers: DataFrame, out: str, checkpoint: str, after_minut
          .write.mode("overwrite").parquet(_folder(out, "waiting", batch_id)))
         batch.unpersist()
 
-    return run_query(orders.writeStream.outputMode("update").foreachBatch(judge), checkpoint, continuous, _ROCKSDB)
+    return run_query(orders.writeStream.outputMode("update").foreachBatch(judge), checkpoint, continuous, ROCKSDB)
 
 
 def _time(t: datetime | None) -> F.Column:
