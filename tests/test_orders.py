@@ -22,3 +22,9 @@ def plan(df, capsys) -> str:
 def test_versions_are_sorted_only_after_they_are_dealt_by_order(feeds, capsys):
     text = plan(orders.current_orders(feeds["order_headers"]), capsys)
     assert "Sort [" not in text[text.index("Exchange"):]
+
+
+def test_lines_are_collapsed_and_totalled_after_one_exchange(feeds, capsys):
+    text = plan(orders.line_totals(feeds["order_items"]), capsys)
+    assert text.count("Exchange") == 1
+    assert "HashAggregate" not in text[text.index("Exchange"):]

@@ -10,9 +10,9 @@ of an order. Every report starts from the same three derived relations:
 * :func:`order_values` - current orders with the exact value of their counted lines
   (``0.00`` when they have none), their line count and units.
 
-All three are aggregations with map-side partial aggregation, so a hot key (a store
-with a third of the orders, or thousands of copies of one row) is collapsed inside
-each map task before anything is shuffled.
+Rows are dealt by ``order_id`` before copies are collapsed, and all later steps by order
+find them in place. Nearly every row is kept, so collapsing copies while a file is read would
+only hold most of the file's rows in a task's memory; now a task holds its share of the orders.
 """
 
 from __future__ import annotations
@@ -89,8 +89,8 @@ def first_arrivals(headers: DataFrame) -> DataFrame:
 
 
 def distinct_lines(items: DataFrame) -> DataFrame:
-    """Each order_item_id once (rows sharing it are identical copies)."""
-    return items.dropDuplicates(["order_item_id"])
+    """Each order_item_id once (rows sharing it are identical copies, so they share the order too)."""
+    return by_key(items).dropDuplicates(["order_id", "order_item_id"])
 
 
 def counted_lines(items: DataFrame) -> DataFrame:
