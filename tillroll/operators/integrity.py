@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.model import TABLES, TableSpec, spec
-from tillroll.operators.orders import current_orders
+from tillroll.operators.orders import by_key, current_orders
 from tillroll.operators.ranking import positions
 
 
@@ -24,12 +24,16 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def prepared_for_checks(feeds: dict[str, DataFrame], latest_orders: bool) -> dict[str, DataFrame]:
-    """Each feed with exact repeats once; headers optionally reduced to current versions."""
+    """Each feed with exact repeats once; headers optionally reduced to current versions.
+
+    The two order feeds are dealt by order first, so that a task holds only its share of them.
+    """
     out = {}
     for name, df in feeds.items():
-        distinct = df.dropDuplicates()
-        out[name] = current_orders(distinct) if (latest_orders and name == "order_headers") \
-            else distinct
+        if latest_orders and name == "order_headers":
+            out[name] = current_orders(df)
+        else:
+            out[name] = (by_key(df) if "order_id" in df.columns else df).dropDuplicates()
     return out
 
 
