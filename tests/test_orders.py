@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tillroll.operators import orders
+from tillroll.operators import baskets, orders
 from tillroll.sources.feeds import read_feed
 
 
@@ -28,3 +28,7 @@ def test_lines_are_collapsed_and_totalled_after_one_exchange(feeds, capsys):
     text = plan(orders.line_totals(feeds["order_items"]), capsys)
     assert text.count("Exchange") == 1
     assert "HashAggregate" not in text[text.index("Exchange"):]
+
+
+def test_pairs_are_counted_without_python(feeds, capsys):
+    assert "InPandas" not in plan(baskets.item_pair_affinity(*feeds.values()), capsys)

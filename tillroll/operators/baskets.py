@@ -2,17 +2,10 @@
 
 A basket is the set of distinct menu items on an order's valid lines.
 
-Pairs are counted without listing the pairs of each basket. Only items that can
-reach the support threshold take part (an item in fewer baskets than the
-threshold cannot be in a qualifying pair), and their number is bounded by
-``total basket entries / threshold``: with a 0.1 % threshold and four to five
-items per basket, a few thousand items whatever the number of orders. Baskets
-are hash-partitioned by order; each task turns its baskets into blocks of a
-0/1 basket-by-item matrix X and accumulates the co-occurrence counts X^T X with
-a matrix product, in tiles of at most ``TILE`` items a side, so a task's memory
-is bounded by the tile, not by its baskets or by any single large basket. Only
-non-zero upper-triangle counts leave the task; they are summed per pair with a
-partial aggregation.
+Only items that can reach the support threshold take part in pairs (an item in fewer
+baskets than the threshold cannot be in a qualifying pair). Baskets are dealt by order, and a
+join of each with itself lists its pairs, which are counted where they arise before the counts
+are summed. So the work grows with the pairs bought, whatever the length of the menu.
 
 Frequent item sets of any size come from Spark ML's parallel FP-growth.
 """
@@ -21,17 +14,12 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.orders import valid_lines
-
-TILE = 4096
-BLOCK = 2048
-
+from tillroll.operators.orders import by_key, valid_lines
+from tillroll.sources.tables import written
 
 def basket_items(headers: DataFrame, items: DataFrame, menu: DataFrame) -> DataFrame:
     """Distinct (order_id, item_id) over valid lines of known menu items."""
@@ -39,94 +27,25 @@ def basket_items(headers: DataFrame, items: DataFrame, menu: DataFrame) -> DataF
             .select("order_id", "item_id").distinct())
 
 
-def _cooccurrence(n_items: int):
-    tiles = [(lo, min(lo + TILE, n_items)) for lo in range(0, n_items, TILE)]
-
-    def count(codes: np.ndarray, idx: np.ndarray, n_baskets: int, acc: dict) -> None:
-        for start in range(0, n_baskets, BLOCK):
-            sel = (codes >= start) & (codes < start + BLOCK)
-            rows, cols = codes[sel] - start, idx[sel]
-            for ti, (a_lo, a_hi) in enumerate(tiles):
-                for tj in range(ti, len(tiles)):
-                    b_lo, b_hi = tiles[tj]
-                    xa = np.zeros((BLOCK, a_hi - a_lo), dtype=np.float32)
-                    xb = np.zeros((BLOCK, b_hi - b_lo), dtype=np.float32)
-                    ma = (cols >= a_lo) & (cols < a_hi)
-                    mb = (cols >= b_lo) & (cols < b_hi)
-                    xa[rows[ma], cols[ma] - a_lo] = 1
-                    xb[rows[mb], cols[mb] - b_lo] = 1
-                    block = (xa.T @ xb).astype(np.int64)
-                    acc[(ti, tj)] = acc.get((ti, tj), 0) + block
-
-    def run(batches):
-        acc: dict = {}
-        carry = None
-        pending = []
-
-        def flush(frames):
-            if not frames:
-                return
-            df = pd.concat(frames, ignore_index=True)
-            codes, uniques = pd.factorize(df["order_id"])
-            count(codes.astype(np.int64), df["idx"].to_numpy(np.int64), len(uniques), acc)
-
-        for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if pdf.empty:
-                continue
-            last = pdf["order_id"].iloc[-1]
-            pending.append(pdf[pdf["order_id"] != last])
-            carry = pdf[pdf["order_id"] == last]
-            if sum(len(p) for p in pending) >= 50_000:
-                flush(pending)
-                pending = []
-        if carry is not None:
-            pending.append(carry)
-        flush(pending)
-        for (ti, tj), block in acc.items():
-            a_lo, b_lo = tiles[ti][0], tiles[tj][0]
-            a, b = np.nonzero(block)
-            keep = (a + a_lo) < (b + b_lo)
-            a, b = a[keep], b[keep]
-            if len(a):
-                yield pd.DataFrame({"a": a + a_lo, "b": b + b_lo, "together": block[a, b]})
-
-    return run
-
-
 def item_pair_affinity(headers: DataFrame, items: DataFrame, menu: DataFrame,
                        min_support: float = 0.001, min_together: int = 2) -> DataFrame:
     """Pairs a < b with together >= ``min_together`` and support >= ``min_support``,
     with support, both confidences and lift."""
-    baskets = basket_items(headers, items, menu).checkpoint()
+    baskets = written(basket_items(headers, items, menu), "baskets")
     n = baskets.select("order_id").distinct().count()
     if n == 0:
         return item_pair_affinity_empty(baskets)
     need = max(min_together, math.ceil(min_support * n - 1e-9))
     counts = baskets.groupBy("item_id").agg(F.count(F.lit(1)).alias("orders"))
-    frequent = counts.filter(F.col("orders") >= need)
-    # The item index is as large as the number of items reaching the threshold, which
-    # the threshold itself bounds; numbering it in one ordered pass is cheap.
-    index = frequent.select(
-        "item_id", (F.row_number().over(Window.orderBy("item_id")) - 1).alias("idx"))
-    n_items = index.count()
-    if n_items < 2:
-        return item_pair_affinity_empty(baskets)
-    parts = max(1, int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    coded = (baskets.join(F.broadcast(index), "item_id")
-             .select("order_id", "idx").repartition(parts, "order_id")
-             .sortWithinPartitions("order_id"))
-    pairs = (coded.mapInPandas(_cooccurrence(n_items), "a long, b long, together long")
-             .groupBy("a", "b").agg(F.sum("together").alias("together"))
+    frequent = by_key(baskets.join(counts.filter(F.col("orders") >= need).select("item_id"), "item_id", "left_semi"))
+    pairs = (frequent.withColumnRenamed("item_id", "item_a")
+             .join(frequent.withColumnRenamed("item_id", "item_b"), "order_id").filter("item_a < item_b")
+             .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("together"))
              .filter(F.col("together") >= need))
-    ia = index.select(F.col("idx").alias("a"), F.col("item_id").alias("item_a"))
-    ib = index.select(F.col("idx").alias("b"), F.col("item_id").alias("item_b"))
     ca = counts.select(F.col("item_id").alias("item_a"), F.col("orders").alias("orders_a"))
     cb = counts.select(F.col("item_id").alias("item_b"), F.col("orders").alias("orders_b"))
-    return (pairs.join(F.broadcast(ia), "a").join(F.broadcast(ib), "b")
-            .join(ca, "item_a").join(cb, "item_b")
-            .select("item_a", "item_b", F.col("together").cast("bigint").alias("together"),
+    return (pairs.join(ca, "item_a").join(cb, "item_b")
+            .select("item_a", "item_b", "together",
                     (F.col("together") / F.lit(n)).alias("support"),
                     (F.col("together") / F.col("orders_a")).alias("confidence_ab"),
                     (F.col("together") / F.col("orders_b")).alias("confidence_ba"),
