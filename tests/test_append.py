@@ -38,6 +38,20 @@ def test_repeated_batch_changes_nothing(spark, sf0001):
     assert set(once["orders"]) < set(stored()["orders"])
 
 
+def test_numbering_takes_no_join_of_the_rows(spark):
+    stored = spark.createDataFrame([(7,)], "line_key long")
+    rows = spark.range(0, 3000, 3, 5).selectExpr("(id * 7) % 3000 as order_item_id", "id as order_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = append._numbered(rows, ["order_item_id"], "line_key", stored)
+        assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    got = sorted((r["order_item_id"], r["line_key"]) for r in numbered.collect())
+    assert [k for _, k in got] == list(range(8, 1008)) and len({i for i, _ in got}) == 1000
+
+
 def _customers(spark, rows):
     # Made-up contacts that collide once they are masked.
     return spark.createDataFrame(rows, "customer_id long, first_name string, last_name string, email string, "

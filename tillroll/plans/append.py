@@ -8,7 +8,7 @@ job at a time may append to a table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import masks
@@ -19,15 +19,25 @@ from tillroll.sources.tables import add_rows, create_log, stored_rows, written
 
 
 def new_rows(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Rows of a batch whose ``key`` is not stored yet."""
-    return batch.join(stored.select(key), key, "left_anti")
+    """Rows of a batch whose ``key`` is not stored yet; all of them, as they lie, if nothing is stored."""
+    return batch if stored.isEmpty() else batch.join(stored.select(key), key, "left_anti")
 
 
-def _numbered(rows: DataFrame, order: list[str], row_id: str, key: str, stored: DataFrame) -> DataFrame:
-    """Add ``key``: the position of each row in ``order``, after the largest stored key."""
+def _numbered(rows: DataFrame, order: list[str], key: str, stored: DataFrame) -> DataFrame:
+    """Add ``key``: the position of each row in ``order``, after the largest stored key.
+
+    The rows are written once in that order. Each carries its partition and its place there,
+    to which the rows of earlier partitions are added, so rows and keys need no join.
+    """
     last = stored.agg(F.max(key)).first()[0] or 0
-    keys = positions(rows, order, key).select(row_id, (F.col(key) + F.lit(last)).cast("bigint").alias(key))
-    return rows.join(keys, row_id)
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = written(rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                     .withColumn("_id", F.monotonically_increasing_id()), f"ordered-by-{key}")
+    placed = placed.withColumn("_part", F.shiftright("_id", 33))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    place = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return placed.join(F.broadcast(before), "_part").withColumn(key, F.col("_before") + place + F.lit(last))
 
 
 def append_orders(spark: SparkSession, database: str, orders: DataFrame, lines: DataFrame) -> None:
@@ -38,27 +48,31 @@ def append_orders(spark: SparkSession, database: str, orders: DataFrame, lines:
     between the two tables adds the missing lines when it runs again.
     """
     held = create_log(spark, database, "orders", orders.withColumn("order_key", F.lit(0).cast("bigint")))
-    fresh = written(new_rows(orders, held, "order_id"), "new-orders")
-    add_rows(spark, database, "orders", _numbered(fresh, ["order_timestamp", "order_id"], "order_id", "order_key", held))
+    fresh = new_rows(orders, held, "order_id")
+    add_rows(spark, database, "orders", _numbered(fresh, ["order_timestamp", "order_id"], "order_key", held))
 
     keys = stored_rows(spark, database, "orders").select("order_id", "order_key")
     held = create_log(spark, database, "order_items", lines.withColumns(
         {"line_key": F.lit(0).cast("bigint"), "order_key": F.lit(0).cast("bigint")}))
-    fresh = written(new_rows(lines, held, "order_item_id").join(keys, "order_id"), "new-lines")
-    add_rows(spark, database, "order_items", _numbered(fresh, ["order_item_id"], "order_item_id", "line_key", held))
+    # An outer join stays behind the join by order; an anti join would be moved before it and part the lines from their orders.
+    keyed = lines.join(keys, "order_id")
+    fresh = keyed if held.isEmpty() else keyed.join(
+        held.select("order_item_id", F.lit(True).alias("_held")), "order_item_id", "left").where("_held is null").drop("_held")
+    add_rows(spark, database, "order_items", _numbered(fresh, ["order_item_id"], "line_key", held))
 
 
 def batched_orders(headers: DataFrame, items: DataFrame, cut: str) -> tuple[DataFrame, DataFrame]:
     """Orders at first arrival and their lines, with ``batch`` 1 for those here before ``cut``, else 2.
 
-    A line enters no earlier than its order; lines of unknown orders are left out.
+    A line enters no earlier than its order; lines of unknown orders are left out. Lines come dealt
+    by order_id, so that further steps by order find them in place.
     """
     work_dir(headers.sparkSession)
     batch = F.when(F.col("ingested_at") < F.lit(cut).cast("timestamp_ntz"), 1).otherwise(2)
     orders = first_arrivals(headers).withColumn("batch", batch).checkpoint()
     lines = (distinct_lines(items).withColumn("_own", batch)
              .join(orders.select("order_id", "batch"), "order_id")
-             .withColumn("batch", F.greatest("_own", "batch")).drop("_own").checkpoint())
+             .withColumn("batch", F.greatest("_own", "batch")).drop("_own"))
     return orders, lines
 
 
